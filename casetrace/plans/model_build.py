@@ -257,3 +257,41 @@ built_treatments AS ({_BUILT_TREATMENTS})
 FROM staged s {_VICTIM_MATCH}
 JOIN built_treatments t ON t.treatment_name = s.treatment_name''')}
 """
+
+_COUNT_ROWS = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM built_{name}" for name in MODEL_TABLES
+)
+
+BUILD_CASE_MODEL_SQL = f"""{_PREFIX},
+built_associates AS ({_BUILT_ASSOCIATES}),
+built_hospitals AS ({_BUILT_HOSPITALS}),
+built_locations AS ({_BUILT_LOCATIONS}),
+built_treatments AS ({_BUILT_TREATMENTS}),
+built_contacts AS (SELECT DISTINCT v.victim_id, a.associate_id,
+       {duck_case_date("s.contact_started_at")}, {duck_case_date("s.contact_ended_at")},
+       {duck_case_date("s.met_at")}, s.contact_type
+  FROM staged s {_VICTIM_MATCH}
+  JOIN built_associates a ON a.first_name = s.associate_first_name AND a.last_name = s.associate_last_name),
+built_admissions AS (SELECT DISTINCT h.hospital_id, v.victim_id
+  FROM staged s {_VICTIM_MATCH} JOIN built_hospitals h ON h.hospital_name = s.hospital_name),
+built_visits AS (SELECT DISTINCT l.location_id, v.victim_id,
+       {duck_case_date("s.arrived_at")}, {duck_case_date("s.departed_at")}
+  FROM staged s {_VICTIM_MATCH} JOIN built_locations l ON l.location_address = s.location_address),
+built_applications AS (SELECT DISTINCT t.treatment_id, v.victim_id,
+       {duck_case_date("s.treatment_started_at")}, {duck_case_date("s.treatment_ended_at")}, s.effectiveness
+  FROM staged s {_VICTIM_MATCH} JOIN built_treatments t ON t.treatment_name = s.treatment_name)
+{_COUNT_ROWS}
+"""
+
+DEATHS_BY_HOSPITAL_FROM_CASE_FILES_SQL = f"""{_PREFIX},
+built_hospitals AS ({_BUILT_HOSPITALS}),
+built_admissions AS (SELECT DISTINCT h.hospital_id, v.victim_id
+  FROM staged s {_VICTIM_MATCH} JOIN built_hospitals h ON h.hospital_name = s.hospital_name)
+SELECT h.hospital_name, h.hospital_address, count(v.status) AS deaths
+FROM built_admissions a
+JOIN built_hospitals h ON a.hospital_id = h.hospital_id
+JOIN built_victims v ON a.victim_id = v.victim_id
+WHERE v.status = 'Muerte' OR v.died_at IS NOT NULL
+GROUP BY h.hospital_name, h.hospital_address
+ORDER BY 3 DESC
+"""
