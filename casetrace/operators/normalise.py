@@ -25,9 +25,9 @@ def _date(name: str, alias: str | None = None):
     return parse_case_date(F.col(name)).alias(alias or name)
 
 
-def build_victims(staged: DataFrame) -> DataFrame:
-    """One keyed row per distinct victim description, dates parsed first."""
-    rows = staged.select(
+def victim_rows(staged: DataFrame) -> DataFrame:
+    """Distinct victim descriptions, dates parsed first (no key yet)."""
+    return staged.select(
         F.col("victim_first_name").alias("first_name"),
         F.col("victim_last_name").alias("last_name"),
         F.col("victim_address").alias("address"),
@@ -36,34 +36,54 @@ def build_victims(staged: DataFrame) -> DataFrame:
         _date("died_at"),
         F.col("status"),
     ).distinct()
-    return assign_keys(rows, "victim_id")
 
 
-def build_associates(staged: DataFrame) -> DataFrame:
-    """One keyed row per distinct associate (first name, last name)."""
-    rows = staged.select(
+def build_victims(staged: DataFrame) -> DataFrame:
+    """One keyed row per distinct victim description, dates parsed first."""
+    return assign_keys(victim_rows(staged), "victim_id")
+
+
+def associate_rows(staged: DataFrame) -> DataFrame:
+    """Distinct associate (first name, last name) pairs."""
+    return staged.select(
         F.col("associate_first_name").alias("first_name"),
         F.col("associate_last_name").alias("last_name"),
     ).distinct()
-    return assign_keys(rows, "associate_id")
+
+
+def build_associates(staged: DataFrame) -> DataFrame:
+    """One keyed row per distinct associate (first name, last name)."""
+    return assign_keys(associate_rows(staged), "associate_id")
+
+
+def hospital_rows(staged: DataFrame) -> DataFrame:
+    """Distinct (hospital name, address) pairs."""
+    return staged.select("hospital_name", "hospital_address").distinct()
 
 
 def build_hospitals(staged: DataFrame) -> DataFrame:
     """One keyed row per distinct (hospital name, address)."""
-    rows = staged.select("hospital_name", "hospital_address").distinct()
-    return assign_keys(rows, "hospital_id")
+    return assign_keys(hospital_rows(staged), "hospital_id")
+
+
+def location_rows(staged: DataFrame) -> DataFrame:
+    """Distinct visited addresses."""
+    return staged.select("location_address").distinct()
 
 
 def build_locations(staged: DataFrame) -> DataFrame:
     """One keyed row per distinct visited address."""
-    rows = staged.select("location_address").distinct()
-    return assign_keys(rows, "location_id")
+    return assign_keys(location_rows(staged), "location_id")
+
+
+def treatment_rows(staged: DataFrame) -> DataFrame:
+    """Distinct (treatment name, general effectiveness) pairs."""
+    return staged.select("treatment_name", "general_effectiveness").distinct()
 
 
 def build_treatments(staged: DataFrame) -> DataFrame:
     """One keyed row per distinct (treatment name, general effectiveness)."""
-    rows = staged.select("treatment_name", "general_effectiveness").distinct()
-    return assign_keys(rows, "treatment_id")
+    return assign_keys(treatment_rows(staged), "treatment_id")
 
 
 def _victims_by_name(victims: DataFrame) -> DataFrame:
@@ -77,7 +97,7 @@ def _victims_by_name(victims: DataFrame) -> DataFrame:
 _VICTIM_NAME = ["victim_first_name", "victim_last_name"]
 
 
-def build_contacts(staged: DataFrame, victims: DataFrame, associates: DataFrame) -> DataFrame:
+def contact_rows(staged: DataFrame, victims: DataFrame, associates: DataFrame) -> DataFrame:
     """Victim-to-associate contacts, victims matched by name (namesakes fan out)."""
     records = (
         staged.select(
@@ -108,10 +128,15 @@ def build_contacts(staged: DataFrame, victims: DataFrame, associates: DataFrame)
         .select("victim_id", "associate_id", "started_at", "ended_at", "met_at", "contact_type")
         .distinct()
     )
-    return assign_keys(rows, "contact_id")
+    return rows
 
 
-def build_admissions(staged: DataFrame, victims: DataFrame, hospitals: DataFrame) -> DataFrame:
+def build_contacts(staged: DataFrame, victims: DataFrame, associates: DataFrame) -> DataFrame:
+    """Victim-to-associate contacts, victims matched by name (namesakes fan out)."""
+    return assign_keys(contact_rows(staged, victims, associates), "contact_id")
+
+
+def admission_rows(staged: DataFrame, victims: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Hospital admissions, victims by name and hospitals by name only."""
     records = (
         staged.select(*_VICTIM_NAME, "hospital_name")
@@ -128,10 +153,15 @@ def build_admissions(staged: DataFrame, victims: DataFrame, hospitals: DataFrame
         .select("hospital_id", "victim_id")
         .distinct()
     )
-    return assign_keys(rows, "admission_id")
+    return rows
 
 
-def build_visits(staged: DataFrame, victims: DataFrame, locations: DataFrame) -> DataFrame:
+def build_admissions(staged: DataFrame, victims: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Hospital admissions, victims by name and hospitals by name only."""
+    return assign_keys(admission_rows(staged, victims, hospitals), "admission_id")
+
+
+def visit_rows(staged: DataFrame, victims: DataFrame, locations: DataFrame) -> DataFrame:
     """Location visits, victims by name and locations by address."""
     records = (
         staged.select(
@@ -150,10 +180,15 @@ def build_visits(staged: DataFrame, victims: DataFrame, locations: DataFrame) ->
         .select("location_id", "victim_id", "arrived_at", "departed_at")
         .distinct()
     )
-    return assign_keys(rows, "visit_id")
+    return rows
 
 
-def build_applications(staged: DataFrame, victims: DataFrame, treatments: DataFrame) -> DataFrame:
+def build_visits(staged: DataFrame, victims: DataFrame, locations: DataFrame) -> DataFrame:
+    """Location visits, victims by name and locations by address."""
+    return assign_keys(visit_rows(staged, victims, locations), "visit_id")
+
+
+def application_rows(staged: DataFrame, victims: DataFrame, treatments: DataFrame) -> DataFrame:
     """Treatment applications, victims by name and treatments by name only."""
     records = (
         staged.select(
@@ -176,4 +211,9 @@ def build_applications(staged: DataFrame, victims: DataFrame, treatments: DataFr
         .select("treatment_id", "victim_id", "started_at", "ended_at", "effectiveness")
         .distinct()
     )
-    return assign_keys(rows, "application_id")
+    return rows
+
+
+def build_applications(staged: DataFrame, victims: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Treatment applications, victims by name and treatments by name only."""
+    return assign_keys(application_rows(staged, victims, treatments), "application_id")

@@ -9,6 +9,8 @@ agree key for key.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,10 @@ def build_applications(spark: SparkSession, folder: str) -> DataFrame:
     return N.build_applications(staged, N.build_victims(staged), N.build_treatments(staged))
 
 
+# Written last by a successful build: its absence marks a partial model.
+COMPLETE_MARKER = "_model_complete.json"
+
+
 class ModelExistsError(FileExistsError):
     """A model table is already present where a fresh build was asked for."""
 
@@ -130,7 +136,12 @@ def write_case_model(staged: DataFrame, target: str) -> DataFrame:
         for path in created:
             remove_created(spark, path)
         raise
-    return model_row_counts(read_model(spark, target))
+    counts = model_row_counts(read_model(spark, target))
+    rows = [(r.table_name, r.row_count) for r in counts.collect()]
+    spark.createDataFrame([(json.dumps(dict(rows)),)], "counts string").coalesce(1).write.mode(
+        "errorifexists"
+    ).text(f"{target}/{COMPLETE_MARKER}")
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def model_row_counts(model: Model) -> DataFrame:

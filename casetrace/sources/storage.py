@@ -35,3 +35,9 @@ def rename_path(spark: SparkSession, source: str, target: str) -> bool:
     fs, src = _fs_path(spark, source)
     _, dst = _fs_path(spark, target)
     return bool(fs.rename(src, dst))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder."""
+    fs, hadoop_path = _fs_path(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
