@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,7 +122,9 @@ def write_staging(case_lines: DataFrame, target: str, max_rejects: int = MAX_REJ
     )
     if path_exists(spark, result.staging):
         raise FileExistsError(f"staging table already exists: {result.staging}")
-    classified = classify_records(case_lines)
+    # Classified once and kept for the three writes below; a lost block is
+    # recomputed from the scan, as classification is deterministic.
+    classified = classify_records(case_lines).persist(StorageLevel.MEMORY_AND_DISK)
     file_load_summary(classified, max_rejects).write.mode("errorifexists").parquet(result.summary)
     within = spark.read.parquet(result.summary).filter(~F.col("over_budget")).select("file_name")
     good = classified.filter(F.col("reject_reason").isNull() & ~F.col("discarded"))
@@ -137,6 +140,7 @@ def write_staging(case_lines: DataFrame, target: str, max_rejects: int = MAX_REJ
         F.when(F.col("discarded"), F.lit("discarded")).otherwise(F.lit("rejected")).alias("outcome"),
     )
     set_aside.write.mode("errorifexists").partitionBy("outcome").parquet(f"{target}/set_aside.parquet")
+    classified.unpersist()
     return result
 
 

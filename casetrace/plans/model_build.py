@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,25 +79,25 @@ def build_treatments(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Contact link table built from the case files in ``folder``."""
-    staged = staged_records(spark, folder)
+    staged = staged_records(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     return N.build_contacts(staged, N.build_victims(staged), N.build_associates(staged))
 
 
 def build_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Admission link table built from the case files in ``folder``."""
-    staged = staged_records(spark, folder)
+    staged = staged_records(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     return N.build_admissions(staged, N.build_victims(staged), N.build_hospitals(staged))
 
 
 def build_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visit link table built from the case files in ``folder``."""
-    staged = staged_records(spark, folder)
+    staged = staged_records(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     return N.build_visits(staged, N.build_victims(staged), N.build_locations(staged))
 
 
 def build_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Application link table built from the case files in ``folder``."""
-    staged = staged_records(spark, folder)
+    staged = staged_records(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     return N.build_applications(staged, N.build_victims(staged), N.build_treatments(staged))
 
 
@@ -169,7 +170,10 @@ def deaths_by_hospital_from_case_files(spark: SparkSession, folder: str) -> Data
     Loads the case lines, builds victims, hospitals and admissions, and counts
     admissions of deceased victims per hospital.
     """
-    staged = staged_records(spark, folder)
+    staged = staged_records(spark, folder).select(
+        "victim_first_name", "victim_last_name", "victim_address", "first_suspected_at",
+        "confirmed_at", "died_at", "status", "hospital_name", "hospital_address",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     victims = N.build_victims(staged)
     hospitals = N.build_hospitals(staged)
     admissions = N.build_admissions(staged, victims, hospitals)

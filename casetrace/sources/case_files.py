@@ -15,8 +15,18 @@ from casetrace.schema import CASE_LINES_SCHEMA
 
 
 def read_case_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of case lines (file_name, line_no, line)."""
-    return spark.read.schema(CASE_LINES_SCHEMA).parquet(path)
+    """Read a Parquet table of case lines (file_name, line_no, line).
+
+    Classifying a line is CPU work, so when the scan yields fewer splits than
+    the cluster has task slots (a few large row groups), the lines are spread
+    round-robin over the slots. A large input already has enough splits and is
+    read as it is.
+    """
+    lines = spark.read.schema(CASE_LINES_SCHEMA).parquet(path)
+    slots = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        lines = lines.repartition(slots)
+    return lines
 
 
 def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
