@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from casetrace.operators import normalise as N
 from casetrace.operators.keys import assign_keys
 from casetrace.schema import key_of
+from casetrace.session import checkpoint_root
 
 ENTITY_ROWS = {
     "victims": N.victim_rows,
@@ -48,7 +49,8 @@ def _keyed_after(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Key new rows 1..m in attribute order, shifted above the existing maximum."""
     top = F.coalesce(existing.agg(F.max(key)).scalar(), F.lit(0)).cast("long")
     keyed = assign_keys(rows, key)
-    return keyed.select((F.col(key) + top).alias(key), *rows.columns)
+    # Frozen once: the link tables below read the new entities several times.
+    return keyed.select((F.col(key) + top).alias(key), *rows.columns).checkpoint(eager=True)
 
 
 def new_model_rows(
@@ -57,6 +59,7 @@ def new_model_rows(
     """The rows each of the nine tables gains when ``new_staged`` joins ``old_staged``."""
     added: dict[str, DataFrame] = {}
     merged: dict[str, DataFrame] = {}
+    checkpoint_root(new_staged.sparkSession)
     for name, rows_of in ENTITY_ROWS.items():
         key = key_of(name)
         fresh = _absent(rows_of(new_staged), model[name], key)

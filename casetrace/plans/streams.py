@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from casetrace.schema import CASE_LINES_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES, STAGING_SCHEMA
 from casetrace.session import fresh_folder
@@ -92,7 +92,8 @@ def _run_writer(spark: SparkSession, source: str, writer, sink: str | None, chec
 
 
 def _read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_partials(spark, path, "", StructType(list(schema.fields)).add("batch_id", "long")).drop("batch_id")
+    with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    return read_partials(spark, path, "", with_batch).drop("batch_id")
 
 
 def stream_case_files(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from casetrace.operators.incremental import new_model_rows
 from casetrace.operators.records import (
@@ -40,8 +41,9 @@ def load_batch(batch: DataFrame) -> dict[str, DataFrame]:
 
 def _batches_before(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id`` (a replayed batch ignores its own output)."""
+    with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
-        rows = spark.read.schema(schema.add("batch_id", "long")).parquet(path)
+        rows = spark.read.schema(with_batch).parquet(path)
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             return spark.createDataFrame([], schema).drop("batch_id")
@@ -57,8 +59,6 @@ def model_batch_writer(sink: str):
     every table gains (existing keys never change) and writes them as its own
     parts, overwriting any output of an earlier attempt of the same batch.
     """
-    from pyspark.sql.types import StructType
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist(StorageLevel.MEMORY_AND_DISK)
