@@ -185,3 +185,13 @@ def scan_table(table: DataFrame, name: str) -> DataFrame:
 def sample_rows(table: DataFrame, fraction: float = 0.01, seed: int = 20200302) -> DataFrame:
     """Bernoulli sample: each row, copies included, is kept with probability ``fraction``."""
     return table.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def contact_period_anomalies(contacts: DataFrame) -> DataFrame:
+    """Per contact type: contact rows whose end precedes their start, out of those with both times."""
+    timed = contacts.filter(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull())
+    return timed.groupBy("contact_type").agg(
+        F.count(F.lit(1)).alias("timed_contacts"),
+        F.count_if(F.col("ended_at") < F.col("started_at")).alias("inverted"),
+        F.min(F.when(F.col("ended_at") < F.col("started_at"), F.col("started_at"))).alias("first_inverted_start"),
+    ).filter(F.col("inverted") > 0)

@@ -110,6 +110,13 @@ def rebuild_case_model(staged: DataFrame, target: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def drop_staging(spark: SparkSession, load) -> None:
+    """Remove the staging table a load wrote in this run, leaving the model; fails if it is gone."""
+    if not path_exists(spark, load.staging):
+        raise FileNotFoundError(f"staging table not found: {load.staging}")
+    remove_created(spark, load.staging)
+
+
 def export_report(report: DataFrame, path: str) -> DataFrame:
     """Write report rows as JSON lines keeping NULL fields; return the rows read back."""
     report.write.mode("errorifexists").option("ignoreNullFields", "false").option(
@@ -132,7 +139,7 @@ def case_files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     load = write_staging(case_lines_at(spark, folder), f"{work}/load")
     model_folder = f"{work}/model"
     write_case_model(spark.read.parquet(load.staging), model_folder)
-    remove_created(spark, load.staging)
+    drop_staging(spark, load)
     delivered = []
     for name, job in REPORTS.items():
         path = f"{work}/reports/{name}"

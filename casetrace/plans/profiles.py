@@ -65,6 +65,11 @@ def namesake_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return P.namesake_fanout(*_t(spark, folder, "victims"))
 
 
+def contact_period_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact types with rows whose end precedes their start, before any duration analysis."""
+    return P.contact_period_anomalies(*_t(spark, folder, "contacts"))
+
+
 def scan_model_table(spark: SparkSession, folder: str, table: str = "victims") -> DataFrame:
     """One model table in full, ordered by its key."""
     return P.scan_table(read_table(spark, folder, table), table)
@@ -168,4 +173,12 @@ FROM victims WHERE first_name IS NOT NULL AND last_name IS NOT NULL
 GROUP BY first_name, last_name HAVING count(DISTINCT victim_id) > 1
 """
 
+CONTACT_PERIOD_ANOMALIES_SQL = """
+SELECT contact_type, count(*) AS timed_contacts,
+       count(*) FILTER (WHERE ended_at < started_at) AS inverted,
+       min(started_at) FILTER (WHERE ended_at < started_at) AS first_inverted_start
+FROM contacts WHERE started_at IS NOT NULL AND ended_at IS NOT NULL
+GROUP BY contact_type HAVING count(*) FILTER (WHERE ended_at < started_at) > 0
+"""
+
 SCAN_MODEL_TABLE_SQL = "SELECT * FROM victims ORDER BY victim_id ASC NULLS LAST"

@@ -37,10 +37,8 @@ def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
     lines in parallel, one task per file. Line ends are kept as '\\n' splits so a
     trailing CR stays on the line, as the loader expects.
     """
-    files = (
-        spark.read.option("wholetext", "true")
-        .text(path)
-        .select(F.input_file_name().alias("path"), F.col("value"))
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("path"), F.col("value")
     )
     lines = files.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),

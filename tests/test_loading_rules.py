@@ -115,3 +115,24 @@ def test_dates_parse_with_and_without_padding(spark):
     assert values["31/02/2020 01:00"] == (None, False)
     assert values["5/3/20"] == (None, False)
     assert values["05/03/2020 24:00"] == (None, False)
+
+
+def test_raw_files_become_numbered_lines(spark, tmp_path):
+    from casetrace.sources.case_files import read_delimited_files
+
+    # Made-up file contents: a BOM header, CRLF line ends and a last line without an end.
+    (tmp_path / "casos_20200101_a.csv").write_bytes("﻿h1;h2\r\nAna;Paz\r\n;;\r\nBen;Rio".encode("utf-8"))
+    (tmp_path / "casos_20200102_b.csv").write_bytes("h1;h2\nCal;Sol\n".encode("utf-8"))
+    lines = read_delimited_files(spark, str(tmp_path))
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("casos_20200101_a.csv", 1, "﻿h1;h2\r"),
+        ("casos_20200101_a.csv", 2, "Ana;Paz\r"),
+        ("casos_20200101_a.csv", 3, ";;\r"),
+        ("casos_20200101_a.csv", 4, "Ben;Rio"),
+        ("casos_20200102_b.csv", 1, "h1;h2"),
+        ("casos_20200102_b.csv", 2, "Cal;Sol"),
+    ]
+    staged = R.stage_case_lines(lines).collect()
+    # These two-field headers have no integer field that could fail, so they load.
+    assert sorted(r.victim_first_name for r in staged) == ["Ana", "Ben", "Cal", "h1", "h1"]
