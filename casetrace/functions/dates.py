@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 # Day and month of 1-2 digits, a 4-digit year, then optionally a space, an hour
 # of 1-2 digits and a 2-digit minute.
-CASE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2}))?\z"
+CASE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2})?\z"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.nullif(F.regexp_extract(text, CASE_DATE_PATTERN, group), F.lit("")).cast("int")
+def _timestamp(text: Column) -> Column:
+    """NULL unless the text has the file format and names a real date and time.
+
+    One anchored match validates the shape; one split at '/', ' ' and ':' then
+    yields day, month, year, hour and minute.
+    """
+    parts = F.split(text, "[/ :]")
 
+    def part(i: int) -> Column:
+        return F.get(parts, i).cast("int")
 
-def _timestamp(text: Column) -> Column:
     return F.when(
         text.rlike(CASE_DATE_PATTERN),
         F.try_make_timestamp_ntz(
-            _part(text, 3),
-            _part(text, 2),
-            _part(text, 1),
-            F.coalesce(_part(text, 4), F.lit(0)),
-            F.coalesce(_part(text, 5), F.lit(0)),
+            part(2),
+            part(1),
+            part(0),
+            F.coalesce(part(3), F.lit(0)),
+            F.coalesce(part(4), F.lit(0)),
             F.lit(0),
         ),
     )

@@ -40,14 +40,16 @@ def assign_keys(
     distinct keys. ``order`` defaults to all columns.
     """
     spark = rows.sparkSession
+    checkpoint_root(spark)
     columns = list(rows.columns)
     order = list(order or columns)
+    # Computed once: both the count and the numbering below read this copy.
+    rows = rows.checkpoint(eager=True)
     if rows.count() <= one_task_rows:
         # Bounded by the count just taken: one ordered window is cheaper than
         # a distributed sort for a table this small.
         numbered = Window.orderBy(*sort_columns(order))
         return rows.select(F.row_number().over(numbered).cast("long").alias(key), *columns)
-    checkpoint_root(spark)
     frozen = rows.orderBy(*sort_columns(order)).checkpoint(eager=True)
     positioned = frozen.select(
         F.spark_partition_id().alias("_part"),
