@@ -19,6 +19,10 @@ from casetrace.session import checkpoint_root
 
 # Rounds between reliable checkpoints of an iterative job's state.
 CHECKPOINT_EVERY = 10
+# Ways each node's edge list is split in PageRank, so no node's edges share one task.
+EDGE_SALTS = 16
+# PageRank rounds evaluated per Spark job; convergence is checked after each job.
+ROUNDS_PER_JOB = 5
 
 
 def contact_edges(contacts: DataFrame) -> DataFrame:
@@ -156,33 +160,41 @@ def contact_pagerank(contacts: DataFrame, damping: float = 0.85, tolerance: floa
         return spark.createDataFrame([], "node_kind string, node_id bigint, score double")
     # Every node also gets a zero-weight edge to itself, which carries its
     # previous score through the round; each round then reads the last one once.
+    # Edges are spread over (source, salt) with the salt taken from the
+    # destination, so a node holding a large share of all edges is split over
+    # EDGE_SALTS tasks; each node's score is repeated once per salt to meet them.
     edges = _freeze(
         directed.join(degree, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"), F.lit(False).alias("own"))
         .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own")))
-        .repartition(parts, "src")
+        .withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(EDGE_SALTS)))
+        .repartition(parts, "src", "salt")
     )
+    salts = F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1)).cast("array<bigint>")).alias("salt")
     base = (1.0 - damping) / n
     scores = _freeze(nodes.select("node", F.lit(1.0 / n).alias("s")))
     rounds = 0
     while True:
-        updated = (
-            edges.join(scores.withColumnRenamed("node", "src"), "src")
-            .groupBy("dst")
-            .agg(
-                F.sum(F.col("s") * F.col("w")).alias("inflow"),
-                F.max(F.when(F.col("own"), F.col("s"))).alias("prev"),
+        # ROUNDS_PER_JOB rounds are chained lazily (each reads the one before
+        # exactly once) and run as one job, which caches the last of them.
+        updated = scores.withColumn("prev", F.col("s"))
+        for _ in range(ROUNDS_PER_JOB):
+            updated = (
+                edges.join(updated.select(F.col("node").alias("src"), "s", salts), ["src", "salt"])
+                .groupBy("dst")
+                .agg(
+                    F.sum(F.col("s") * F.col("w")).alias("inflow"),
+                    F.max(F.when(F.col("own"), F.col("s"))).alias("prev"),
+                )
+                .select(
+                    F.col("dst").alias("node"),
+                    (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("s"),
+                    "prev",
+                )
             )
-            .select(
-                F.col("dst").alias("node"),
-                (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("s"),
-                "prev",
-            )
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        # One job per round: it computes and caches the round, then reduces it.
+        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         moved = updated.agg(F.max(F.abs(F.col("s") - F.col("prev")))).first()[0] or 0.0
-        rounds += 1
+        rounds += ROUNDS_PER_JOB
         previous = scores
         scores = updated.drop("prev")
         if rounds % CHECKPOINT_EVERY == 0 or moved <= tolerance:
