@@ -98,7 +98,7 @@ _VICTIM_NAME = ["victim_first_name", "victim_last_name"]
 
 
 def contact_rows(staged: DataFrame, victims: DataFrame, associates: DataFrame) -> DataFrame:
-    """Victim-to-associate contacts, victims matched by name (namesakes fan out)."""
+    """Distinct link rows before keys: victim-to-associate contacts, victims matched by name (namesakes fan out)."""
     records = (
         staged.select(
             *_VICTIM_NAME,
@@ -137,7 +137,7 @@ def build_contacts(staged: DataFrame, victims: DataFrame, associates: DataFrame)
 
 
 def admission_rows(staged: DataFrame, victims: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Hospital admissions, victims by name and hospitals by name only."""
+    """Distinct link rows before keys: hospital admissions, victims by name and hospitals by name only."""
     records = (
         staged.select(*_VICTIM_NAME, "hospital_name")
         .filter(
@@ -162,7 +162,7 @@ def build_admissions(staged: DataFrame, victims: DataFrame, hospitals: DataFrame
 
 
 def visit_rows(staged: DataFrame, victims: DataFrame, locations: DataFrame) -> DataFrame:
-    """Location visits, victims by name and locations by address."""
+    """Distinct link rows before keys: location visits, victims by name and locations by address."""
     records = (
         staged.select(
             *_VICTIM_NAME, "location_address", _date("arrived_at"), _date("departed_at")
@@ -189,7 +189,7 @@ def build_visits(staged: DataFrame, victims: DataFrame, locations: DataFrame) ->
 
 
 def application_rows(staged: DataFrame, victims: DataFrame, treatments: DataFrame) -> DataFrame:
-    """Treatment applications, victims by name and treatments by name only."""
+    """Distinct link rows before keys: treatment applications, victims by name and treatments by name only."""
     records = (
         staged.select(
             *_VICTIM_NAME,

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from casetrace.functions import is_deceased
 from casetrace.operators.records import classify_records
 from casetrace.schema import MAX_REJECTS_PER_FILE
+from casetrace.streaming.engine import BatchOutputs
 
 
 def _pairs_partial(batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,7 +56,7 @@ def daily_contact_result(partials: DataFrame) -> DataFrame:
     )
 
 
-def hospital_admission_partials(hospitals: DataFrame) -> "callable":
+def hospital_admission_partials(hospitals: DataFrame) -> BatchOutputs:
     """Per batch: admissions joined to the static hospitals, per (hospital, victim)."""
     static = hospitals.select("hospital_id", "hospital_name", "hospital_address")
 
@@ -80,7 +81,7 @@ def hospital_admission_result(partials: DataFrame) -> DataFrame:
     )
 
 
-def hospital_death_partials(victims: DataFrame, hospitals: DataFrame) -> "callable":
+def hospital_death_partials(victims: DataFrame, hospitals: DataFrame) -> BatchOutputs:
     """Per batch: admissions of deceased victims per hospital name and address."""
     dead = victims.filter(is_deceased()).select("victim_id", "status")
     static = hospitals.select("hospital_id", "hospital_name", "hospital_address")
