@@ -103,7 +103,7 @@ def held_out(victim_id: str = "victim_id"):
 
 def fit_risk_model(features: DataFrame):
     """Fit the scaler and logistic regression on the training victims."""
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -111,7 +111,7 @@ def fit_risk_model(features: DataFrame):
         ]
     )
     training = features.filter(~held_out()).withColumn("label", F.col("deceased").cast("double"))
-    return pipeline.fit(training)
+    return estimator.fit(training)
 
 
 def score_victims(model, features: DataFrame) -> DataFrame:
