@@ -244,7 +244,7 @@ def isolated_inpatients(
     )
     return result.filter(
         (F.col("associates") < associates_below) & (F.col("treatments") == treatments)
-    ).orderBy(F.col("first_name").desc_nulls_last())
+    ).orderBy(F.col("first_name").desc_nulls_first())
 
 
 def _count_thresholds(applications: DataFrame):

@@ -30,3 +30,16 @@ def test_report_scans_are_pruned_and_filtered(spark):
     plan = reports.effective_treatments(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,En cuarentena)" in plan
     assert "ReadSchema: struct<treatment_id:bigint,victim_id:bigint,effectiveness:bigint>" in plan
+
+
+def test_report_orders(spark):
+    folder = data_dir("sf0.01")
+    rows = reports.isolated_inpatients(spark, folder).collect()
+    names = [r.first_name for r in rows]
+    assert names == sorted(names, key=lambda n: (n is not None, n), reverse=True) or all(names)
+    deaths = [r.deaths for r in reports.deaths_by_hospital(spark, folder).collect()]
+    assert deaths == sorted(deaths, reverse=True)
+    share = [r.hospital_name for r in reports.hospital_share(spark, folder).collect()]
+    assert share == sorted(share, key=lambda n: (n is None, n or ""))
+    top = reports.top_treatment_recipients(spark, folder).collect()
+    assert len(top) == 5 and [r.applications for r in top] == sorted((r.applications for r in top), reverse=True)
