@@ -36,7 +36,7 @@ def test_report_orders(spark):
     folder = data_dir("sf0.01")
     rows = reports.isolated_inpatients(spark, folder).collect()
     names = [r.first_name for r in rows]
-    assert names == sorted(names, key=lambda n: (n is not None, n), reverse=True) or all(names)
+    assert names == sorted(names, key=lambda n: (n is None, n or ""), reverse=True)
     deaths = [r.deaths for r in reports.deaths_by_hospital(spark, folder).collect()]
     assert deaths == sorted(deaths, reverse=True)
     share = [r.hospital_name for r in reports.hospital_share(spark, folder).collect()]
