@@ -24,6 +24,7 @@ from casetrace.plans.loading import (
     write_staging,
 )
 from casetrace.operators.reports import deaths_by_hospital as _deaths_by_hospital
+from casetrace.plans.quality import enforce_valid_model
 from casetrace.schema import ENTITY_TABLES, MODEL_TABLES
 from casetrace.session import fresh_folder
 from casetrace.sources.model import Model, read_model, read_table, table_path
@@ -109,12 +110,14 @@ class ModelExistsError(FileExistsError):
     """A model table is already present where a fresh build was asked for."""
 
 
-def write_case_model(staged: DataFrame, target: str) -> DataFrame:
+def write_case_model(staged: DataFrame, target: str, verify: bool = True) -> DataFrame:
     """Build the nine tables from ``staged`` and write them under ``target``.
 
     Refuses to start when any model table already exists there. Entity tables
     are written first and the link tables are matched against the written
-    entities. If anything fails, every table this run wrote is removed again,
+    entities. With ``verify`` the written model is checked (keys unique and
+    non-NULL, every link key present in its parent) before it is marked
+    complete. If anything fails, every table this run wrote is removed again,
     so a failed build leaves the target as it found it. Returns
     (table_name, row_count) read back from the written tables.
     """
@@ -133,6 +136,10 @@ def write_case_model(staged: DataFrame, target: str) -> DataFrame:
             path = table_path(target, name)
             created.append(path)
             table.write.mode("errorifexists").parquet(path)
+        if verify:
+            report = f"{target}/_validation.parquet"
+            created.append(report)
+            enforce_valid_model(read_model(spark, target), report)
     except BaseException:
         for path in created:
             remove_created(spark, path)
