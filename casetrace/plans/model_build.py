@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from casetrace.plans.loading import (
 from casetrace.operators.reports import deaths_by_hospital as _deaths_by_hospital
 from casetrace.plans.quality import enforce_valid_model
 from casetrace.schema import ENTITY_TABLES, MODEL_TABLES
-from casetrace.session import fresh_folder
+from casetrace.session import checkpoint_root, fresh_folder
 from casetrace.sources.model import Model, read_model, read_table, table_path
 from casetrace.sources.storage import path_exists, remove_created
 
@@ -78,27 +77,38 @@ def build_treatments(spark: SparkSession, folder: str) -> DataFrame:
     return N.build_treatments(staged_records(spark, folder))
 
 
+def _frozen_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged records computed once into the shared checkpoint folder.
+
+    The link jobs read them three times (victims, the other entity, the link
+    rows); a reliable checkpoint avoids re-running the load for each read and
+    holds no executor memory once the job is done.
+    """
+    checkpoint_root(spark)
+    return staged_records(spark, folder).checkpoint(eager=True)
+
+
 def build_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Contact link table built from the case files in ``folder``."""
-    staged = staged_records(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = _frozen_staged(spark, folder)
     return N.build_contacts(staged, N.build_victims(staged), N.build_associates(staged))
 
 
 def build_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Admission link table built from the case files in ``folder``."""
-    staged = staged_records(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = _frozen_staged(spark, folder)
     return N.build_admissions(staged, N.build_victims(staged), N.build_hospitals(staged))
 
 
 def build_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visit link table built from the case files in ``folder``."""
-    staged = staged_records(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = _frozen_staged(spark, folder)
     return N.build_visits(staged, N.build_victims(staged), N.build_locations(staged))
 
 
 def build_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Application link table built from the case files in ``folder``."""
-    staged = staged_records(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = _frozen_staged(spark, folder)
     return N.build_applications(staged, N.build_victims(staged), N.build_treatments(staged))
 
 
@@ -177,10 +187,11 @@ def deaths_by_hospital_from_case_files(spark: SparkSession, folder: str) -> Data
     Loads the case lines, builds victims, hospitals and admissions, and counts
     admissions of deceased victims per hospital.
     """
+    checkpoint_root(spark)
     staged = staged_records(spark, folder).select(
         "victim_first_name", "victim_last_name", "victim_address", "first_suspected_at",
         "confirmed_at", "died_at", "status", "hospital_name", "hospital_address",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint(eager=True)
     victims = N.build_victims(staged)
     hospitals = N.build_hospitals(staged)
     admissions = N.build_admissions(staged, victims, hospitals)

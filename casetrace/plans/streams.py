@@ -9,7 +9,6 @@ the same ``checkpoint`` and ``sink`` continues where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql.types import LongType, StructField, StructType
 
 from casetrace.schema import CASE_LINES_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES, STAGING_SCHEMA
@@ -120,6 +119,3 @@ def stream_case_model(
     tables = stream_model_tables(spark, sink)
     rows = [(name, tables[name].count()) for name in MODEL_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
-

@@ -52,4 +52,3 @@ def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
 def file_name_date(file_name: str = "file_name") -> Column:
     """The 8-digit date in a case file name (``casos_YYYYMMDD_...``)."""
     return F.regexp_extract(F.col(file_name), r"casos_([0-9]{8})", 1)
-
