@@ -174,6 +174,7 @@ def contact_pagerank(contacts: DataFrame, damping: float = 0.85, tolerance: floa
     base = (1.0 - damping) / n
     scores = _freeze(nodes.select("node", F.lit(1.0 / n).alias("s")))
     rounds = 0
+    cached = None
     while True:
         # ROUNDS_PER_JOB rounds are chained lazily (each reads the one before
         # exactly once) and run as one job, which caches the last of them.
@@ -195,12 +196,15 @@ def contact_pagerank(contacts: DataFrame, damping: float = 0.85, tolerance: floa
         updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         moved = updated.agg(F.max(F.abs(F.col("s") - F.col("prev")))).first()[0] or 0.0
         rounds += ROUNDS_PER_JOB
-        previous = scores
         scores = updated.drop("prev")
+        # The previous cached round is no longer read once this one is cached.
+        if cached is not None:
+            cached.unpersist()
+        cached = updated
         if rounds % CHECKPOINT_EVERY == 0 or moved <= tolerance:
             scores = _freeze(scores)
-            updated.unpersist()
-        previous.unpersist()
+            cached.unpersist()
+            cached = None
         if moved <= tolerance:
             break
     kind = F.when(F.col("node") % 2 == 0, F.lit("victim")).otherwise(F.lit("associate"))
