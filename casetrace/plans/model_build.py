@@ -10,6 +10,8 @@ agree key for key.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,26 +32,43 @@ from casetrace.sources.model import Model, read_model, read_table, table_path
 from casetrace.sources.storage import path_exists, remove_created
 
 
-def build_entities(staged: DataFrame) -> dict[str, DataFrame]:
-    """The five entity tables of a staging table."""
-    return {
-        "victims": N.build_victims(staged),
-        "associates": N.build_associates(staged),
-        "hospitals": N.build_hospitals(staged),
-        "locations": N.build_locations(staged),
-        "treatments": N.build_treatments(staged),
-    }
+# Entity builders, each a function of the staged records.
+ENTITY_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "victims": N.build_victims,
+    "associates": N.build_associates,
+    "hospitals": N.build_hospitals,
+    "locations": N.build_locations,
+    "treatments": N.build_treatments,
+}
 
+# Link builders, each a function of the staged records, the victims and the
+# other entity table it references.
+LINK_BUILDERS: dict[str, tuple[Callable[[DataFrame, DataFrame, DataFrame], DataFrame], str]] = {
+    "contacts": (N.build_contacts, "associates"),
+    "admissions": (N.build_admissions, "hospitals"),
+    "visits": (N.build_visits, "locations"),
+    "applications": (N.build_applications, "treatments"),
+}
 
-def build_links(staged: DataFrame, entities: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four link tables, matched against already built entity tables."""
-    victims = entities["victims"]
-    return {
-        "contacts": N.build_contacts(staged, victims, entities["associates"]),
-        "admissions": N.build_admissions(staged, victims, entities["hospitals"]),
-        "visits": N.build_visits(staged, victims, entities["locations"]),
-        "applications": N.build_applications(staged, victims, entities["treatments"]),
-    }
+
+def _write_concurrently(builds: dict[str, Callable[[], DataFrame]], target: str, created: list[str]) -> None:
+    """Build and write independent tables as concurrent Spark jobs.
+
+    The tables of one phase do not read each other, so their jobs are
+    submitted together and the scheduler interleaves their stages. Every path
+    is recorded before its job starts, so a failure can remove partial output.
+    """
+
+    def build_and_write(name: str) -> None:
+        builds[name]().write.mode("errorifexists").parquet(table_path(target, name))
+
+    created.extend(table_path(target, name) for name in builds)
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        futures = [pool.submit(build_and_write, name) for name in builds]
+    for future in futures:
+        error = future.exception()
+        if error is not None:
+            raise error
 
 
 def build_victims(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,15 +156,20 @@ def write_case_model(staged: DataFrame, target: str, verify: bool = True) -> Dat
         raise ModelExistsError(f"model tables already exist in {target}: {present}")
     created: list[str] = []
     try:
-        for name, table in build_entities(staged).items():
-            path = table_path(target, name)
-            created.append(path)
-            table.write.mode("errorifexists").parquet(path)
+        _write_concurrently(
+            {name: (lambda build=build: build(staged)) for name, build in ENTITY_BUILDERS.items()},
+            target,
+            created,
+        )
         written = {name: read_table(spark, target, name) for name in ENTITY_TABLES}
-        for name, table in build_links(staged, written).items():
-            path = table_path(target, name)
-            created.append(path)
-            table.write.mode("errorifexists").parquet(path)
+        _write_concurrently(
+            {
+                name: (lambda build=build, other=other: build(staged, written["victims"], written[other]))
+                for name, (build, other) in LINK_BUILDERS.items()
+            },
+            target,
+            created,
+        )
         if verify:
             report = f"{target}/_validation.parquet"
             created.append(report)
