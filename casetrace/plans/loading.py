@@ -9,6 +9,7 @@ is built from.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -128,9 +129,7 @@ def write_staging(case_lines: DataFrame, target: str, max_rejects: int = MAX_REJ
     file_load_summary(classified, max_rejects).write.mode("errorifexists").parquet(result.summary)
     within = spark.read.parquet(result.summary).filter(~F.col("over_budget")).select("file_name")
     good = classified.filter(F.col("reject_reason").isNull() & ~F.col("discarded"))
-    staged_rows(good.join(within, "file_name", "left_semi")).write.mode("errorifexists").parquet(
-        result.staging
-    )
+    staging = staged_rows(good.join(within, "file_name", "left_semi"))
     set_aside = classified.filter(F.col("reject_reason").isNotNull() | F.col("discarded")).select(
         "file_name",
         "line_no",
@@ -139,8 +138,21 @@ def write_staging(case_lines: DataFrame, target: str, max_rejects: int = MAX_REJ
         F.col("reject_reason").alias("reason"),
         F.when(F.col("discarded"), F.lit("discarded")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    set_aside.write.mode("errorifexists").partitionBy("outcome").parquet(f"{target}/set_aside.parquet")
+    # The two writes read the same cached classification and nothing else of
+    # each other, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = [
+            pool.submit(lambda: staging.write.mode("errorifexists").parquet(result.staging)),
+            pool.submit(
+                lambda: set_aside.write.mode("errorifexists")
+                .partitionBy("outcome")
+                .parquet(f"{target}/set_aside.parquet")
+            ),
+        ]
     classified.unpersist()
+    for future in futures:
+        if future.exception() is not None:
+            raise future.exception()
     return result
 
 

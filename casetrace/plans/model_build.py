@@ -216,8 +216,10 @@ def deaths_by_hospital_from_case_files(spark: SparkSession, folder: str) -> Data
         "victim_first_name", "victim_last_name", "victim_address", "first_suspected_at",
         "confirmed_at", "died_at", "status", "hospital_name", "hospital_address",
     ).checkpoint(eager=True)
-    victims = N.build_victims(staged)
-    hospitals = N.build_hospitals(staged)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        victims_job = pool.submit(N.build_victims, staged)
+        hospitals_job = pool.submit(N.build_hospitals, staged)
+    victims, hospitals = victims_job.result(), hospitals_job.result()
     admissions = N.build_admissions(staged, victims, hospitals)
     return _deaths_by_hospital(victims, admissions, hospitals)
 
