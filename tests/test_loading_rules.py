@@ -68,6 +68,7 @@ def test_split_fields_counts_pieces(spark):
 
 
 def test_error_budget_is_per_file(spark):
+    # Made-up records for the test: 50 or 51 rejects per file plus one good line.
     bad = _line(f1="Zoe", f23="bad")
     good = _line(f1="Ana", f2="Paz")
     rows = [("casos_20200101_ok.csv", i, bad) for i in range(1, 51)]
@@ -84,6 +85,7 @@ def test_error_budget_is_per_file(spark):
 
 
 def test_write_staging_refuses_existing_table(spark, tmp_path):
+    # Made-up file for the test: a header, one record and one empty record.
     rows = [("casos_20200101_a.csv", 1, HEADER), ("casos_20200101_a.csv", 2, _line(f1="Ana")),
             ("casos_20200101_a.csv", 3, ";" * 22)]
     target = str(tmp_path / "load")
