@@ -250,7 +250,9 @@ def isolated_inpatients(
 def _count_thresholds(applications: DataFrame):
     """Max and min application rows per victim_id (NULL and orphan ids are groups too)."""
     per_victim = applications.groupBy("victim_id").agg(F.count(F.lit(1)).alias("c"))
-    return per_victim.select(F.max("c")).scalar(), per_victim.select(F.min("c")).scalar()
+    # One scalar subquery carries both thresholds.
+    bounds = per_victim.select(F.struct(F.max("c").alias("most"), F.min("c").alias("fewest"))).scalar()
+    return bounds.getField("most"), bounds.getField("fewest")
 
 
 def _joined_counts(victims: DataFrame, applications: DataFrame, treatments: DataFrame, group: list[str]) -> DataFrame:
