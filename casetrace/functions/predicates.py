@@ -12,8 +12,11 @@ DEAD_STATUS = "Muerte"
 def is_deceased(status: Column | str = "status", died_at: Column | str = "died_at") -> Column:
     """Deceased: status is exactly 'Muerte' or a death date is recorded.
 
-    NULL-safe: the result is never NULL, so it can be counted and negated.
+    Written as a plain OR so a filter on it reaches the Parquet scan. It is
+    NULL only when the status is NULL and there is no death date, which a
+    filter or ``when`` treats as not deceased; wrap it in ``coalesce(..., False)``
+    where a strict boolean is needed.
     """
     status_c = F.col(status) if isinstance(status, str) else status
     died_c = F.col(died_at) if isinstance(died_at, str) else died_at
-    return F.coalesce(status_c == F.lit(DEAD_STATUS), F.lit(False)) | died_c.isNotNull()
+    return (status_c == F.lit(DEAD_STATUS)) | died_c.isNotNull()

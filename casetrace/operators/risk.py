@@ -54,7 +54,7 @@ def victim_features(
         .agg(
             F.first("first_name").alias("first_name"),
             F.first("last_name").alias("last_name"),
-            F.max(is_deceased().cast("int")).alias("deceased"),
+            F.max(F.coalesce(is_deceased(), F.lit(False)).cast("int")).alias("deceased"),
         )
     )
     per_contact = contacts.groupBy("victim_id").agg(

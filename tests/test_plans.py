@@ -43,3 +43,8 @@ def test_report_orders(spark):
     assert share == sorted(share, key=lambda n: (n is None, n or ""))
     top = reports.top_treatment_recipients(spark, folder).collect()
     assert len(top) == 5 and [r.applications for r in top] == sorted((r.applications for r in top), reverse=True)
+
+
+def test_deceased_filter_reaches_the_scan(spark):
+    plan = reports.deaths_by_hospital(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "Or(EqualTo(status,Muerte),IsNotNull(died_at))" in plan
