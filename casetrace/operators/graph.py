@@ -61,22 +61,19 @@ def contact_clusters(contacts: DataFrame) -> DataFrame:
         assoc = edges.join(labels, "victim_id").groupBy("associate_id").agg(F.min("label").alias("alabel"))
         via_assoc = edges.join(assoc, "associate_id").groupBy("victim_id").agg(F.min("alabel").alias("nlabel"))
         stepped = labels.join(via_assoc, "victim_id", "left").select(
-            "victim_id", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            "victim_id",
+            F.least("label", F.coalesce("nlabel", "label")).alias("label"),
+            F.col("label").alias("before"),
         )
         hop = stepped.select(F.col("victim_id").alias("label"), F.col("label").alias("jump"))
         jumped = _freeze(
             stepped.join(hop, "label", "left").select(
-                "victim_id", F.least("label", F.coalesce("jump", "label")).alias("label")
+                "victim_id", F.least("label", F.coalesce("jump", "label")).alias("label"), "before"
             )
         )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "victim_id")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        # The round's previous label travels with the row, so no join is needed here.
+        changed = jumped.filter(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.drop("before")
         if changed == 0:
             break
     assoc_labels = edges.join(labels, "victim_id").groupBy("associate_id").agg(F.min("label").alias("label"))
