@@ -24,6 +24,9 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.ui.enabled": "false",
 }
 
+# Settings that only take effect when the session is built.
+BUILD_DEFAULTS: dict[str, str] = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(
     app_name: str = "casetrace",
@@ -35,7 +38,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_DEFAULTS.items():
+    for key, value in (SESSION_DEFAULTS | BUILD_DEFAULTS).items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -68,17 +71,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     private temporary folder; a cluster session without it is an error, since a
     machine-local folder would not be seen by the other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="casetrace-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -14,10 +13,6 @@ def spark():
         shuffle_partitions=8,
         extra={"spark.driver.memory": "6g"},
     )
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="casetrace-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
