@@ -171,4 +171,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     named = groups.join(star_components(links), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
+    named = keep(named, "groups")  # a plain table, so that the join can split a very common fingerprint
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

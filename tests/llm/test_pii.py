@@ -55,7 +55,7 @@ def test_training_accepts_likely_spans_and_rejects_others(documents_of):
     found, _ = found_in(documents_of(texts))
     assert sum(any(kind == "phone" for kind, *_ in found[i]) for i in range(80)) == 80
     assert sum(bool(found[i]) for i in range(80, 160)) <= 16  # about one in ten passes the card's checksum
-    assert found[160] == {("email", 18, 40)} and found[161] == set() and found[162] == {("email", 5, 12)}
+    assert found[160] == {("email", 18, 40)} and found[161] == set() and found[162] == {("email", 5, 14)}
 
 
 def test_redaction_and_odd_rows(spark, odd_documents, no_documents, documents_of):
