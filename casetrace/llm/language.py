@@ -81,7 +81,8 @@ def learn_languages(
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     share = labelled.groupBy("lang").agg((F.lit(documents) / F.count("*")).alias("share"))
-    sample = labelled.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # one row for each language, as the model has; a join by language would gather each one's texts
+    sample = labelled.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     counts = (
         sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
         .where("term != ''")
