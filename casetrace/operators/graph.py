@@ -130,15 +130,14 @@ def _node_key(kind_bit: int, column: str) -> "F.Column":
     return (F.col(column) * F.lit(2) + F.lit(kind_bit)).alias("node")
 
 
-def contact_pagerank(contacts: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def contact_pagerank(contacts: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """(node_kind, node_id, score): PageRank with a uniform jump over all nodes.
 
     score(x) = (1 - damping)/N + damping * sum over neighbours y of score(y)/degree(y),
     iterated from the uniform vector until no score moves by more than
-    ``tolerance``. Both node kinds share one score table keyed by a single
-    long, and the directed edge table is hash-partitioned by its source node
-    once and checkpointed with that partitioning, so each round shuffles only
-    the per-node sums, never the edges.
+    ``tolerance`` times the mean score 1/N, so a larger graph is as exact. Both node kinds share one score table keyed by a single
+    long. The directed edge table is built and checkpointed once; each round
+    shuffles it to meet the scores, spread over salts.
     """
     spark = contacts.sparkSession
     checkpoint_root(spark)
@@ -198,11 +197,11 @@ def contact_pagerank(contacts: DataFrame, damping: float = 0.85, tolerance: floa
         if cached is not None:
             cached.unpersist()
         cached = updated
-        if rounds % CHECKPOINT_EVERY == 0 or moved <= tolerance:
+        if rounds % CHECKPOINT_EVERY == 0 or moved <= tolerance / n:
             scores = _freeze(scores)
             cached.unpersist()
             cached = None
-        if moved <= tolerance:
+        if moved <= tolerance / n:
             break
     kind = F.when(F.col("node") % 2 == 0, F.lit("victim")).otherwise(F.lit("associate"))
     node_id = F.floor(F.col("node") / F.lit(2)).cast("long")

@@ -7,8 +7,7 @@ the rows are range-partitioned by a distributed sort instead, frozen with a
 reliable checkpoint (the sampled range bounds must not change between the two
 passes below), and numbered as offset-of-partition + position-in-partition.
 The offsets table has one row per partition, so broadcasting it is bounded by
-the partition count, not by the data. Tables whose counted size is below a
-fixed bound skip all of this and are numbered by one ordered window.
+the partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -22,8 +21,6 @@ from casetrace.session import checkpoint_root
 
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
-# Tables with at most this many rows are numbered in a single ordered task.
-ONE_TASK_ROWS = 250_000
 
 
 def sort_columns(columns: Sequence[str]) -> list[Column]:
@@ -31,25 +28,15 @@ def sort_columns(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def assign_keys(
-    rows: DataFrame, key: str, order: Sequence[str] | None = None, one_task_rows: int = ONE_TASK_ROWS
-) -> DataFrame:
+def assign_keys(rows: DataFrame, key: str, order: Sequence[str] | None = None) -> DataFrame:
     """Prefix ``rows`` with ``key`` numbering them 1..n in ascending ``order``.
 
     ``rows`` should already be distinct on ``order``; ties get arbitrary but
     distinct keys. ``order`` defaults to all columns.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(rows.sparkSession)
     columns = list(rows.columns)
     order = list(order or columns)
-    # Computed once: both the count and the numbering below read this copy.
-    rows = rows.checkpoint(eager=True)
-    if rows.count() <= one_task_rows:
-        # Bounded by the count just taken: one ordered window is cheaper than
-        # a distributed sort for a table this small.
-        numbered = Window.orderBy(*sort_columns(order))
-        return rows.select(F.row_number().over(numbered).cast("long").alias(key), *columns)
     frozen = rows.orderBy(*sort_columns(order)).checkpoint(eager=True)
     positioned = frozen.select(
         F.spark_partition_id().alias("_part"),

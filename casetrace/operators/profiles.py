@@ -7,7 +7,7 @@ planned by Spark as two-level aggregates, so no group has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrace.functions import is_deceased
@@ -183,8 +183,15 @@ def scan_table(table: DataFrame, name: str) -> DataFrame:
 
 
 def sample_rows(table: DataFrame, fraction: float = 0.01, seed: int = 20200302) -> DataFrame:
-    """Bernoulli sample: each row, copies included, is kept with probability ``fraction``."""
-    return table.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row, copies included, is kept with probability ``fraction``.
+
+    A row is chosen by a hash of its values and of its number among its copies,
+    so the sample does not depend on how the table's files are divided.
+    """
+    copy = F.row_number().over(Window.partitionBy(*table.columns).orderBy(F.lit(1)))
+    steps = 1 << 40
+    chosen = F.pmod(F.xxhash64(F.lit(seed), *table.columns, "_copy"), F.lit(steps)) < F.lit(int(fraction * steps))
+    return table.withColumn("_copy", copy).filter(chosen).drop("_copy")
 
 
 def contact_period_anomalies(contacts: DataFrame) -> DataFrame:

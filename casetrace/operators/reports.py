@@ -212,9 +212,9 @@ def isolated_inpatients(
     taking_part = (
         victims.select("victim_id", *group)
         .distinct()
-        .join(contacts.select("victim_id"), "victim_id", "left_semi")
-        .join(admissions.select("victim_id"), "victim_id", "left_semi")
-        .join(applications.select("victim_id"), "victim_id", "left_semi")
+        .join(contacts.select("victim_id").distinct(), "victim_id", "left_semi")
+        .join(admissions.select("victim_id").distinct(), "victim_id", "left_semi")
+        .join(applications.select("victim_id").distinct(), "victim_id", "left_semi")
     )
     assoc = (
         contacts.filter(F.col("associate_id").isNotNull())

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrace.operators.incremental import new_model_rows
 from casetrace.plans import reports as report_jobs
 from casetrace.plans.loading import case_lines_at, write_staging
-from casetrace.plans.model_build import COMPLETE_MARKER, model_row_counts, write_case_model
+from casetrace.plans.model_build import model_row_counts, write_case_model
 from casetrace.schema import MODEL_TABLES
 from casetrace.session import fresh_folder
 from casetrace.sources.case_files import file_name_date
-from casetrace.sources.model import read_model, read_table, table_path
-from casetrace.sources.storage import path_exists, remove_created, rename_path
+from casetrace.sources.model import model_parts, new_part, read_model, read_table, table_path
+from casetrace.sources.storage import COMPLETE_MARKER, mark_complete, path_exists, remove_created
 
 # Reports that can be delivered by name; each takes (spark, model folder).
 REPORTS = {
@@ -37,22 +34,26 @@ REPORTS = {
 
 
 def append_case_records(spark: SparkSession, new_staged: DataFrame, old_staged: DataFrame, model_folder: str) -> DataFrame:
-    """Merge newly staged records into the model at ``model_folder`` (appending rows).
+    """Merge newly staged records into the model at ``model_folder``.
 
-    Returns (table_name, existing, added) per table. All new rows are computed
-    before the first append, so the merge reads one consistent model.
+    The new rows of all tables go to a folder of their own and become visible
+    together, once the last is written. If a run stops before that, the model is
+    unchanged and the append can simply be run again. Returns (table_name,
+    existing, added) per table.
     """
-    model = {name: read_table(spark, model_folder, name) for name in MODEL_TABLES}
-    existing = {name: model[name].count() for name in MODEL_TABLES}
-    work = fresh_folder(spark, "append")
-    added = new_model_rows(new_staged, old_staged, model)
-    for name in MODEL_TABLES:
-        added[name].write.mode("errorifexists").parquet(table_path(work, name))
-    counts = []
-    for name in MODEL_TABLES:
-        rows = spark.read.parquet(table_path(work, name))
-        rows.write.mode("append").parquet(table_path(model_folder, name))
-        counts.append((name, existing[name], rows.count()))
+    parts = model_parts(spark, model_folder)
+    model = {name: read_table(spark, model_folder, name, parts) for name in MODEL_TABLES}
+    part = new_part(parts[0], "append")
+    try:
+        added = new_model_rows(new_staged, old_staged, model)
+        counts = []
+        for name in MODEL_TABLES:
+            added[name].write.mode("errorifexists").parquet(table_path(part, name))
+            counts.append((name, model[name].count(), spark.read.parquet(table_path(part, name)).count()))
+        mark_complete(spark, part)
+    except BaseException:
+        remove_created(spark, part)
+        raise
     return spark.createDataFrame(counts, "table_name string, existing bigint, added bigint")
 
 
@@ -76,38 +77,15 @@ def append_case_files_to_model(spark: SparkSession, folder: str, cutoff: str = "
 def rebuild_case_model(staged: DataFrame, target: str) -> DataFrame:
     """Bring ``target`` to a complete model after an interrupted build.
 
-    If the target already holds a complete model (its completion marker is
-    present), nothing changes. Otherwise the whole model is built in a fresh
-    folder next to the target; only then are the left-over tables moved aside
-    into ``_replaced_<id>`` and the new ones renamed into place, and the
-    completion marker is written last. Readers that check the marker never see
-    a mix of old and new tables. Returns (table_name, row_count).
+    If the target already holds a complete model, nothing changes. Otherwise the
+    whole model is built in a folder inside the target, which readers use from
+    the moment it is complete. Tables that the interrupted build left are no
+    longer read. Returns (table_name, row_count).
     """
     spark = staged.sparkSession
-    target = target.rstrip("/")
-    marker = f"{target}/{COMPLETE_MARKER}"
-    if path_exists(spark, marker):
-        return model_row_counts(read_model(spark, target))
-    run = uuid.uuid4().hex[:12]
-    building = f"{target}/_rebuild_{run}"
-    try:
-        write_case_model(staged, building)
-    except BaseException:
-        remove_created(spark, building)
-        raise
-    replaced = f"{target}/_replaced_{run}"
-    for name in MODEL_TABLES:
-        current = table_path(target, name)
-        if path_exists(spark, current):
-            rename_path(spark, current, table_path(replaced, name))
-        if not rename_path(spark, table_path(building, name), current):
-            raise RuntimeError(f"could not move rebuilt table {name} into {target}")
-    counts = model_row_counts(read_model(spark, target))
-    rows = [(r.table_name, r.row_count) for r in counts.collect()]
-    spark.createDataFrame([(json.dumps(dict(rows)),)], "counts string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(marker)
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    if not path_exists(spark, f"{model_parts(spark, target)[0]}/{COMPLETE_MARKER}"):
+        write_case_model(staged, new_part(target, "build"))
+    return model_row_counts(read_model(spark, target))
 
 
 def drop_staging(spark: SparkSession, load) -> None:

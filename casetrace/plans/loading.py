@@ -9,10 +9,9 @@ is built from.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +36,8 @@ from casetrace.schema import (
     STAGING_FIELDS,
 )
 from casetrace.session import fresh_folder
-from casetrace.sources.case_files import read_case_lines
-from casetrace.sources.storage import path_exists
+from casetrace.sources.case_files import read_case_lines, read_delimited_files
+from casetrace.sources.storage import path_exists, remove_created
 
 
 def case_lines_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +107,9 @@ class LoadResult:
 def write_staging(case_lines: DataFrame, target: str, max_rejects: int = MAX_REJECTS_PER_FILE) -> LoadResult:
     """Bulk-load case lines into ``target``: staging, reject and discard sinks, summary.
 
-    Fails before writing anything if the staging table already exists. The
-    per-file summary is written first; the staging write then joins against
+    Fails before writing anything if an output already exists, and removes what
+    it wrote if it fails later, so a failed load can be repeated. The per-file
+    summary is written first; the staging write then joins against
     that small written table instead of re-deriving the budget, and the two
     side sinks share one scan, partitioned by outcome.
     """
@@ -123,39 +123,42 @@ def write_staging(case_lines: DataFrame, target: str, max_rejects: int = MAX_REJ
     )
     if path_exists(spark, result.staging):
         raise FileExistsError(f"staging table already exists: {result.staging}")
-    # Classified once and kept for the three writes below; a lost block is
-    # recomputed from the scan, as classification is deterministic.
-    classified = classify_records(case_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    file_load_summary(classified, max_rejects).write.mode("errorifexists").parquet(result.summary)
-    within = spark.read.parquet(result.summary).filter(~F.col("over_budget")).select("file_name")
-    good = classified.filter(F.col("reject_reason").isNull() & ~F.col("discarded"))
-    staging = staged_rows(good.join(within, "file_name", "left_semi"))
-    set_aside = classified.filter(F.col("reject_reason").isNotNull() | F.col("discarded")).select(
-        "file_name",
-        "line_no",
-        "line",
-        F.col("reject_column").alias("column_name"),
-        F.col("reject_reason").alias("reason"),
-        F.when(F.col("discarded"), F.lit("discarded")).otherwise(F.lit("rejected")).alias("outcome"),
-    )
-    # The two writes read the same cached classification and nothing else of
-    # each other, so they run as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        futures = [
-            pool.submit(lambda: staging.write.mode("errorifexists").parquet(result.staging)),
-            pool.submit(
-                lambda: set_aside.write.mode("errorifexists")
-                .partitionBy("outcome")
-                .parquet(f"{target}/set_aside.parquet")
-            ),
-        ]
-    classified.unpersist()
-    for future in futures:
-        if future.exception() is not None:
-            raise future.exception()
+    work = f"{target}/classified-{uuid.uuid4().hex[:12]}"
+    sinks = (result.summary, result.staging, f"{target}/set_aside.parquet")
+    if present := [path for path in sinks if path_exists(spark, path)]:
+        raise FileExistsError(f"outputs of an earlier load are in the way: {present}")
+    try:
+        # Classified once, on shared storage, for the three outputs below.
+        classify_records(case_lines).write.parquet(work)
+        classified = spark.read.parquet(work)
+        file_load_summary(classified, max_rejects).write.parquet(result.summary)
+        within = spark.read.parquet(result.summary).filter(~F.col("over_budget")).select("file_name")
+        good = classified.filter(F.col("reject_reason").isNull() & ~F.col("discarded"))
+        set_aside = classified.filter(F.col("reject_reason").isNotNull() | F.col("discarded")).select(
+            "file_name",
+            "line_no",
+            "line",
+            F.col("reject_column").alias("column_name"),
+            F.col("reject_reason").alias("reason"),
+            F.when(F.col("discarded"), F.lit("discarded")).otherwise(F.lit("rejected")).alias("outcome"),
+        )
+        set_aside.write.partitionBy("outcome").parquet(f"{target}/set_aside.parquet")
+        staged_rows(good.join(within, "file_name", "left_semi")).write.parquet(result.staging)
+    except BaseException:
+        for path in sinks:
+            remove_created(spark, path)
+        raise
+    finally:
+        remove_created(spark, work)
     return result
 
 
+def load_text_case_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load the text files in ``folder`` into a fresh staging folder and return the staged rows."""
+    result = write_staging(read_delimited_files(spark, folder), fresh_folder(spark, "load"))
+    return spark.read.parquet(result.staging)
+
+
 def load_case_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-load the case files into a fresh staging folder and return the staged rows."""
     result = write_staging(case_lines_at(spark, folder), fresh_folder(spark, "load"))

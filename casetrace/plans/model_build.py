@@ -9,7 +9,6 @@ agree key for key.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,7 +28,7 @@ from casetrace.plans.quality import enforce_valid_model
 from casetrace.schema import ENTITY_TABLES, MODEL_TABLES
 from casetrace.session import checkpoint_root, fresh_folder
 from casetrace.sources.model import Model, read_model, read_table, table_path
-from casetrace.sources.storage import path_exists, remove_created
+from casetrace.sources.storage import mark_complete, path_exists, remove_created
 
 
 # Entity builders, each a function of the staged records.
@@ -131,10 +130,6 @@ def build_applications(spark: SparkSession, folder: str) -> DataFrame:
     return N.build_applications(staged, N.build_victims(staged), N.build_treatments(staged))
 
 
-# Written last by a successful build: its absence marks a partial model.
-COMPLETE_MARKER = "_model_complete.json"
-
-
 class ModelExistsError(FileExistsError):
     """A model table is already present where a fresh build was asked for."""
 
@@ -174,15 +169,12 @@ def write_case_model(staged: DataFrame, target: str, verify: bool = True) -> Dat
             report = f"{target}/_validation.parquet"
             created.append(report)
             enforce_valid_model(read_model(spark, target), report)
+        rows = [tuple(r) for r in model_row_counts(read_model(spark, target)).collect()]
+        mark_complete(spark, target)
     except BaseException:
         for path in created:
             remove_created(spark, path)
         raise
-    counts = model_row_counts(read_model(spark, target))
-    rows = [(r.table_name, r.row_count) for r in counts.collect()]
-    spark.createDataFrame([(json.dumps(dict(rows)),)], "counts string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(f"{target}/{COMPLETE_MARKER}")
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -220,7 +212,7 @@ def deaths_by_hospital_from_case_files(spark: SparkSession, folder: str) -> Data
         victims_job = pool.submit(N.build_victims, staged)
         hospitals_job = pool.submit(N.build_hospitals, staged)
     victims, hospitals = victims_job.result(), hospitals_job.result()
-    admissions = N.build_admissions(staged, victims, hospitals)
+    admissions = N.admission_rows(staged, victims, hospitals)  # the report needs no keys of their own
     return _deaths_by_hospital(victims, admissions, hospitals)
 
 

@@ -29,17 +29,17 @@ def orphan_model_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_case_model(spark: SparkSession, folder: str) -> DataFrame:
-    """One violation count per key and reference check (17 rows)."""
-    return A.validate_case_model(read_model(spark, folder))
+    """Write one violation count per key and reference check (17 rows) and return the report."""
+    return enforce_valid_model(read_model(spark, folder), fresh_folder(spark, "validation"), fail=False)
 
 
-def enforce_valid_model(model: Model, report_path: str) -> DataFrame:
-    """Write the validation report to ``report_path``, then fail if any check is above zero."""
+def enforce_valid_model(model: Model, report_path: str, fail: bool = True) -> DataFrame:
+    """Write the validation report to ``report_path``; with ``fail``, any check above zero then fails."""
     report = A.validate_case_model(model)
     report.write.mode("errorifexists").parquet(report_path)
     written = report.sparkSession.read.parquet(report_path)
     failing = written.filter(F.col("violations") > 0).orderBy("check_name").collect()
-    if failing:
+    if failing and fail:
         detail = ", ".join(f"{r.check_name}={r.violations}" for r in failing)
         raise A.ModelValidationError(f"model checks failed: {detail} (report at {report_path})")
     return written

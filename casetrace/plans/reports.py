@@ -87,143 +87,3 @@ def top_contact_type_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
     return R.top_contact_type_by_hospital(
         *_t(spark, folder, "victims", "contacts", "admissions", "hospitals")
     )
-
-
-# ---------------------------------------------------------------------------
-# The reports in DuckDB SQL over the model tables.
-
-_DECEASED = "(v.status = 'Muerte' OR v.died_at IS NOT NULL)"
-
-DEATHS_BY_HOSPITAL_SQL = f"""
-SELECT h.hospital_name, h.hospital_address, count(v.status) AS deaths
-FROM admissions a
-JOIN hospitals h ON a.hospital_id = h.hospital_id
-JOIN victims v ON a.victim_id = v.victim_id
-WHERE {_DECEASED}
-GROUP BY h.hospital_name, h.hospital_address
-ORDER BY 3 DESC
-"""
-
-EFFECTIVE_TREATMENTS_SQL = """
-SELECT v.first_name, v.last_name, v.status, t.treatment_name, a.effectiveness
-FROM victims v
-JOIN applications a ON v.victim_id = a.victim_id
-JOIN treatments t ON a.treatment_id = t.treatment_id
-WHERE t.treatment_name = 'Transfusiones de sangre' AND a.effectiveness > 5 AND v.status = 'En cuarentena'
-ORDER BY 5 DESC
-"""
-
-DECEASED_WITH_MANY_ASSOCIATES_SQL = f"""
-SELECT v.first_name, v.last_name, v.address, count(DISTINCT c.associate_id) AS associates
-FROM victims v JOIN contacts c ON v.victim_id = c.victim_id
-WHERE {_DECEASED}
-GROUP BY v.first_name, v.last_name, v.address
-HAVING count(DISTINCT c.associate_id) > 3
-ORDER BY 4 DESC
-"""
-
-VICTIMS_BY_CONTACT_TYPE_SQL = """
-SELECT v.first_name, v.last_name, count(DISTINCT c.associate_id) AS associates
-FROM victims v JOIN contacts c ON v.victim_id = c.victim_id
-WHERE v.status = 'Suspendido' AND c.contact_type = 'Beso'
-GROUP BY v.first_name, v.last_name, v.address
-HAVING count(DISTINCT c.associate_id) > 2
-ORDER BY 3 DESC
-"""
-
-TOP_TREATMENT_RECIPIENTS_SQL = """
-SELECT v.first_name, v.last_name, count(a.treatment_id) AS applications
-FROM victims v
-JOIN applications a ON v.victim_id = a.victim_id
-JOIN treatments t ON t.treatment_id = a.treatment_id
-WHERE t.treatment_name = 'Oxigeno'
-GROUP BY v.first_name, v.last_name
-ORDER BY 3 DESC, 1 ASC NULLS LAST, 2 ASC NULLS LAST
-LIMIT 5
-"""
-
-DEATHS_BY_LOCATION_AND_TREATMENT_SQL = """
-SELECT v.first_name, v.last_name, v.died_at, l.location_address, t.treatment_name
-FROM victims v
-JOIN applications a ON v.victim_id = a.victim_id
-JOIN treatments t ON t.treatment_id = a.treatment_id
-JOIN visits s ON v.victim_id = s.victim_id
-JOIN locations l ON s.location_id = l.location_id
-WHERE t.treatment_name = 'Manejo de la presion arterial'
-  AND l.location_address = '1987 Delphine Well' AND v.died_at IS NOT NULL
-"""
-
-VICTIMS_WITH_N_APPLICATIONS_SQL = """
-SELECT v.first_name, v.last_name, v.address
-FROM victims v
-WHERE (SELECT count(*) FROM applications a JOIN treatments t ON t.treatment_id = a.treatment_id
-       WHERE a.victim_id = v.victim_id) = 2
-ORDER BY v.first_name
-"""
-
-ISOLATED_INPATIENTS_SQL = """
-SELECT v.first_name, v.last_name, v.address,
-       count(DISTINCT c.associate_id) AS associates, count(DISTINCT a.treatment_id) AS treatments
-FROM victims v
-JOIN contacts c ON v.victim_id = c.victim_id
-JOIN admissions h ON v.victim_id = h.victim_id
-JOIN applications a ON v.victim_id = a.victim_id
-GROUP BY v.first_name, v.last_name, v.address
-HAVING count(DISTINCT c.associate_id) < 2 AND count(DISTINCT a.treatment_id) = 2
-ORDER BY 1 DESC
-"""
-
-_PER_VICTIM = "(SELECT count(*) AS c FROM applications GROUP BY victim_id)"
-
-TREATMENT_EXTREMES_SQL = f"""
-SELECT v.first_name, v.last_name, CAST(month(v.first_suspected_at) AS BIGINT) AS month,
-       count(t.treatment_id) AS applications
-FROM victims v
-JOIN applications a ON v.victim_id = a.victim_id
-JOIN treatments t ON t.treatment_id = a.treatment_id
-GROUP BY v.first_name, v.last_name, v.first_suspected_at
-HAVING count(t.treatment_id) = (SELECT max(c) FROM {_PER_VICTIM})
-    OR count(t.treatment_id) = (SELECT min(c) FROM {_PER_VICTIM})
-ORDER BY 4 DESC
-"""
-
-SUSPICION_MONTHS_SQL = """
-SELECT first_name, last_name, CAST(month(first_suspected_at) AS BIGINT) AS month FROM victims
-"""
-
-TREATMENT_EXTREMES_BY_NAME_SQL = f"""
-SELECT first_name, last_name, applications FROM (
-  SELECT v.first_name, v.last_name, count(t.treatment_id) AS applications
-  FROM victims v
-  JOIN applications a ON v.victim_id = a.victim_id
-  JOIN treatments t ON t.treatment_id = a.treatment_id
-  GROUP BY v.first_name, v.last_name
-)
-WHERE applications = (SELECT max(c) FROM {_PER_VICTIM})
-   OR applications = (SELECT min(c) FROM {_PER_VICTIM})
-ORDER BY 3 DESC
-"""
-
-HOSPITAL_SHARE_SQL = """
-SELECT h.hospital_name, count(a.victim_id) AS victims,
-       CAST(count(a.victim_id) AS DOUBLE) / 366 * 100 AS pct
-FROM victims v
-JOIN admissions a ON v.victim_id = a.victim_id
-JOIN hospitals h ON h.hospital_id = a.hospital_id
-GROUP BY h.hospital_name
-ORDER BY 1
-"""
-
-TOP_CONTACT_TYPE_BY_HOSPITAL_SQL = """
-SELECT hospital_name, contact_type, cases FROM (
-  SELECT h.hospital_name, c.contact_type, count(c.contact_type) AS cases,
-         row_number() OVER (PARTITION BY h.hospital_name
-                            ORDER BY count(c.contact_type) DESC, c.contact_type ASC) AS rn
-  FROM victims v
-  JOIN contacts c ON v.victim_id = c.victim_id
-  JOIN admissions a ON a.victim_id = v.victim_id
-  JOIN hospitals h ON h.hospital_id = a.hospital_id
-  WHERE c.contact_type IS NOT NULL
-  GROUP BY h.hospital_name, c.contact_type
-) WHERE rn = 1
-"""

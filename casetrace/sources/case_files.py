@@ -8,44 +8,43 @@ same shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrace.schema import CASE_LINES_SCHEMA
 
 
 def read_case_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of case lines (file_name, line_no, line).
-
-    Classifying a line is CPU work, so when the scan yields fewer splits than
-    the cluster has task slots (a few large row groups), the lines are spread
-    round-robin over the slots. A large input already has enough splits and is
-    read as it is.
-    """
-    lines = spark.read.schema(CASE_LINES_SCHEMA).parquet(path)
-    slots = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < slots:
-        lines = lines.repartition(slots)
-    return lines
+    """Read a Parquet table of case lines (file_name, line_no, line)."""
+    return spark.read.schema(CASE_LINES_SCHEMA).parquet(path)
 
 
 def read_delimited_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw case files as case lines, numbering lines from 1 within each file.
 
-    Each file is read whole (``wholetext``) so its lines keep their numbers even
-    when the file is split across tasks elsewhere; the text is then exploded into
-    lines in parallel, one task per file. Line ends are kept as '\\n' splits so a
-    trailing CR stays on the line, as the loader expects.
+    Large files are read in several splits. A line's number is its place in its
+    split plus the lines in the file's earlier splits, so it does not depend on
+    how the files are divided. Only a line feed ends a line; a carriage return
+    stays on it, for the loader to remove. A byte-order mark that opens a file
+    is dropped.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value")
-    )
-    lines = files.select(
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"),
+    split = ["_path", "_start"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        # the name comes percent-encoded, but with its plus signs as they are
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"),
     )
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    sizes = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*split, F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*split).orderBy("_order"))
+    return (
+        lines.withColumn("_place", place)
+        .join(offsets, split)
+        .select("file_name", (F.col("_before") + F.col("_place")).alias("line_no"), "line")
     )
 
 

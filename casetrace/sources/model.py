@@ -1,12 +1,21 @@
-"""Reading the nine model tables from a folder of Parquet tables."""
+"""Reading the nine model tables from a folder of Parquet tables.
+
+A model folder holds one Parquet table per model table. A rebuild adds a folder
+``build-...`` with a whole new model, an append a folder ``append-...`` with the
+new rows. Each shows up in one step, when its marker file is written, so readers
+see the model as it was before or as it is after, never a mix.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrace.schema import MODEL_SCHEMAS, MODEL_TABLES
+from casetrace.sources.storage import complete_folders
 
 
 def table_path(folder: str, table: str) -> str:
@@ -14,9 +23,21 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def new_part(folder: str, kind: str) -> str:
+    """The path of a new ``build`` or ``append`` folder; later ones sort after earlier ones."""
+    return f"{folder.rstrip('/')}/{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def model_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that make up the current model: its latest complete build, then the appends to it."""
+    base = [folder, *complete_folders(spark, folder, "build-")][-1]
+    return [base, *complete_folders(spark, base, "append-")]
+
+
+def read_table(spark: SparkSession, folder: str, table: str, parts: list[str] | None = None) -> DataFrame:
     """One model table, read with its declared schema (never inferred)."""
-    return spark.read.schema(MODEL_SCHEMAS[table]).parquet(table_path(folder, table))
+    paths = [table_path(part, table) for part in parts or model_parts(spark, folder)]
+    return spark.read.schema(MODEL_SCHEMAS[table]).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -46,4 +67,5 @@ class Model:
 
 def read_model(spark: SparkSession, folder: str) -> Model:
     """All nine tables of a model folder; each is read lazily."""
-    return Model.from_tables({name: read_table(spark, folder, name) for name in MODEL_TABLES})
+    parts = model_parts(spark, folder)
+    return Model.from_tables({name: read_table(spark, folder, name, parts) for name in MODEL_TABLES})

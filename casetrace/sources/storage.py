@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Written last into a finished folder: its absence marks a partial one.
+COMPLETE_MARKER = "_complete"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -30,11 +33,21 @@ def remove_created(spark: SparkSession, path: str) -> None:
         fs.delete(hadoop_path, True)
 
 
-def rename_path(spark: SparkSession, source: str, target: str) -> bool:
-    """Atomically move a folder into place (an atomic rename on HDFS and local disks)."""
-    fs, src = _fs_path(spark, source)
-    _, dst = _fs_path(spark, target)
-    return bool(fs.rename(src, dst))
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Create an empty marker file in one step: from then on readers see the folder."""
+    fs, marker = _fs_path(spark, f"{folder}/{COMPLETE_MARKER}")
+    if not fs.createNewFile(marker):
+        raise FileExistsError(f"{folder} is already marked as complete")
+
+
+def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """Folders in ``parent`` whose names start with ``prefix`` and that are complete, by name."""
+    fs, path = _fs_path(spark, parent)
+    if not fs.exists(path):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path))
+    folders = [f"{parent.rstrip('/')}/{name}" for name in names if name.startswith(prefix)]
+    return [folder for folder in folders if path_exists(spark, f"{folder}/{COMPLETE_MARKER}")]
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -20,14 +20,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{parent}/{{{name}}}"
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream over ``path``; each micro-batch takes whole files."""
+def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file stream over ``path``; each micro-batch takes all waiting files."""
     path = stream_path(spark, path)
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def batch_path(sink: str, name: str, batch_id: int) -> str:

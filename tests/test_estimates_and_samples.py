@@ -59,7 +59,7 @@ def test_sample_is_bounded_and_repeatable(spark):
     victims = read_table(spark, data_dir("sf0.1"), "victims")
     n = victims.count()
     first = P.sample_rows(victims, 0.01, seed=7)
-    second = P.sample_rows(victims, 0.01, seed=7)
+    second = P.sample_rows(victims.repartition(7, "address"), 0.01, seed=7)
     got = first.count()
     assert abs(got - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
     assert first.exceptAll(victims).count() == 0

@@ -19,11 +19,9 @@ def test_distributed_keys_equal_a_global_row_number(spark):
     expected = rows.select(
         F.row_number().over(Window.orderBy(*sort_columns(["name", "value"]))).cast("long").alias("k"), "name", "value"
     )
-    got = assign_keys(rows, "k", ["name", "value"], one_task_rows=0)
+    got = assign_keys(rows, "k", ["name", "value"])
     assert got.columns == ["k", "name", "value"]
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    small = assign_keys(rows, "k", ["name", "value"])
-    assert small.exceptAll(expected).count() == 0
 
 
 def test_key_checks(spark):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetrace.operators import normalise as N
+from casetrace.plans import lifecycle
 from casetrace.plans.lifecycle import append_case_records, export_report, rebuild_case_model
 from casetrace.plans.loading import case_lines_at, write_staging
 from casetrace.plans.model_build import ModelExistsError, write_case_model
@@ -95,7 +96,7 @@ def test_rebuild_after_stop_matches_clean_build(spark, staged, tmp_path):
     assert got == expected
     for name in MODEL_TABLES:
         left = spark.read.parquet(table_path(clean, name))
-        right = spark.read.parquet(table_path(target, name))
+        right = read_model(spark, target).table(name)
         assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
     again = sorted(map(tuple, rebuild_case_model(staged, target).collect()))
     assert again == expected
@@ -124,6 +125,44 @@ def test_append_matches_full_build_and_keeps_keys(spark, tmp_path):
         assert len({r[0] for r in rows}) == len(rows)
 
 
+@pytest.mark.parametrize("written", [1, 9])
+def test_stopped_append_can_be_repeated(spark, staged, tmp_path, monkeypatch, written):
+    """The append stops after some tables and leaves their files, as a killed run would."""
+    old, new = staged.filter("line_no % 3 > 0"), staged.filter("line_no % 3 = 0")
+    target = str(tmp_path / "model")
+    write_case_model(old, target)
+    before = _values(read_model(spark, target))
+    left = iter(range(written))
+
+    def path_or_stop(part, table):
+        if next(left, None) is None:
+            raise KeyboardInterrupt
+        return table_path(part, table)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lifecycle, "remove_created", lambda *_: None)
+        patched.setattr(lifecycle, "mark_complete", stop)
+        if written < 9:
+            patched.setattr(lifecycle, "table_path", path_or_stop)
+        with pytest.raises(KeyboardInterrupt):
+            append_case_records(spark, new, old, target)
+    assert _values(read_model(spark, target)) == before
+    append_case_records(spark, new, old, target)
+    write_case_model(staged, str(tmp_path / "full"))
+    assert _values(read_model(spark, target)) == _values(read_model(spark, str(tmp_path / "full")))
+
+
+def test_failed_load_can_be_repeated(spark, tmp_path):
+    lines = spark.createDataFrame([("a.csv", 1, "Ana;Paz")], "file_name string, line_no long, line string")
+    broken = lines.withColumn("line", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_staging(broken, str(tmp_path))
+    assert spark.read.parquet(write_staging(lines, str(tmp_path)).staging).count() == 1
+
+
 def test_export_keeps_nulls(spark, tmp_path):
     report = deaths_by_hospital(spark, data_dir("odd"))
     path = str(tmp_path / "json")

@@ -128,7 +128,7 @@ def test_raw_files_become_numbered_lines(spark, tmp_path):
     lines = read_delimited_files(spark, str(tmp_path))
     got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
     assert got == [
-        ("casos_20200101_a.csv", 1, "﻿h1;h2\r"),
+        ("casos_20200101_a.csv", 1, "h1;h2\r"),
         ("casos_20200101_a.csv", 2, "Ana;Paz\r"),
         ("casos_20200101_a.csv", 3, ";;\r"),
         ("casos_20200101_a.csv", 4, "Ben;Rio"),
@@ -138,3 +138,21 @@ def test_raw_files_become_numbered_lines(spark, tmp_path):
     staged = R.stage_case_lines(lines).collect()
     # These two-field headers have no integer field that could fail, so they load.
     assert sorted(r.victim_first_name for r in staged) == ["Ana", "Ben", "Cal", "h1", "h1"]
+
+
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
+    from casetrace.sources.case_files import read_delimited_files
+
+    name = "casos 20200101 é%20+1.csv"
+    (tmp_path / name).write_text("".join(f"{i};{'x' * (i % 90)}\n" for i in range(1, 3001)))
+    settings = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = read_delimited_files(spark, str(tmp_path)).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(rows) == 3000 and {r.file_name for r in rows} == {name}
+    assert all(r.line.split(";")[0] == str(r.line_no) for r in rows)

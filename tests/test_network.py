@@ -98,3 +98,18 @@ def test_real_contacts(spark, dataset):
     rows = [(r.victim_id, r.associate_id) for r in contacts.select("victim_id", "associate_id").collect()]
     assert {tuple(r) for r in G.contact_clusters(contacts).collect()} == _expected_clusters(rows)
     assert {tuple(r) for r in G.exposure_hops(contacts, 1, 3).collect()} == _expected_hops(rows, 1, 3)
+
+
+def test_pagerank_of_many_copies_is_as_exact_as_of_one(spark):
+    """Made-up contacts: separate copies of one small graph share its scores equally."""
+    edges, copies = [(1, 1), (1, 2), (2, 2), (3, 2), (3, 3)], 400
+
+    def scores(count):
+        rows = [(v + 10 * c, a + 10 * c) for c in range(count) for v, a in edges]
+        contacts = spark.createDataFrame(rows, "victim_id long, associate_id long")
+        return {(r.node_kind, r.node_id): r.score for r in G.contact_pagerank(contacts, damping=0.5).collect()}
+
+    one, many = scores(1), scores(copies)
+    assert len(many) == copies * len(one)
+    for (kind, node), score in many.items():
+        assert abs(score * copies / one[kind, node % 10] - 1) < 1e-7
