@@ -11,18 +11,19 @@ only recomputes the current round. Loops run until the result is exact
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrace.session import checkpoint_root
+from casetrace.session import checkpoint_root, fresh_folder
+from casetrace.sources.storage import remove_created
 
-# Rounds between reliable checkpoints of an iterative job's state.
-CHECKPOINT_EVERY = 10
 # Ways each node's edge list is split in PageRank, so no node's edges share one task.
 EDGE_SALTS = 16
 # PageRank rounds evaluated per Spark job; convergence is checked after each job.
-ROUNDS_PER_JOB = 5
+ROUNDS_PER_JOB = 10
 
 
 def contact_edges(contacts: DataFrame) -> DataFrame:
@@ -77,17 +78,15 @@ def contact_clusters(contacts: DataFrame) -> DataFrame:
         if changed == 0:
             break
     assoc_labels = edges.join(labels, "victim_id").groupBy("associate_id").agg(F.min("label").alias("label"))
-    victims_per = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_victims"))
-    assoc_per = assoc_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_associates"))
-    return (
-        labels.join(victims_per, "label")
-        .join(assoc_per, "label", "left")
-        .select(
-            "victim_id",
-            F.col("label").alias("cluster_id"),
-            "cluster_victims",
-            F.coalesce(F.col("cluster_associates"), F.lit(0)).cast("long").alias("cluster_associates"),
-        )
+    # One table of sizes and one join, as most victims may share a label.
+    members = labels.select("label", F.lit(1).alias("victims"), F.lit(0).alias("associates")).union(
+        assoc_labels.select("label", F.lit(0), F.lit(1))
+    )
+    sizes = members.groupBy(F.col("label").alias("cluster_id")).agg(
+        F.sum("victims").alias("cluster_victims"), F.sum("associates").alias("cluster_associates")
+    )
+    return labels.select("victim_id", F.col("label").alias("cluster_id")).join(sizes, "cluster_id").select(
+        "victim_id", "cluster_id", "cluster_victims", "cluster_associates"
     )
 
 
@@ -130,79 +129,75 @@ def _node_key(kind_bit: int, column: str) -> "F.Column":
     return (F.col(column) * F.lit(2) + F.lit(kind_bit)).alias("node")
 
 
+@contextmanager
+def stored_edges(edges: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``edges`` in buckets of (src, salt), so that no round has to shuffle them again.
+
+    The salt comes from the destination: a node with a large share of all edges is split over
+    EDGE_SALTS buckets. The table goes when the block ends.
+    """
+    spark = edges.sparkSession
+    folder, parts = fresh_folder(spark, "edges"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = folder.rsplit("/", 1)[-1].replace("-", "_")
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(EDGE_SALTS))).repartition(parts, "src", "salt")
+    try:
+        salted.write.bucketBy(parts, "src", "salt").option("path", folder).saveAsTable(name)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        remove_created(spark, folder)
+
+
+def next_scores(edges: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
+    """One PageRank round: (node, s) to (node, s, prev). Each score is repeated once per salt to meet the edges."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1)).cast("array<bigint>")).alias("salt")
+    return (
+        edges.join(scores.select(F.col("node").alias("src"), "s", salts), ["src", "salt"])
+        .groupBy(F.col("dst").alias("node"))
+        .agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("w"))).alias("s"),
+            F.max(F.when(F.col("src") == F.col("dst"), F.col("s"))).alias("prev"),
+        )
+    )
+
+
 def contact_pagerank(contacts: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """(node_kind, node_id, score): PageRank with a uniform jump over all nodes.
 
     score(x) = (1 - damping)/N + damping * sum over neighbours y of score(y)/degree(y),
-    iterated from the uniform vector until no score moves by more than
-    ``tolerance`` times the mean score 1/N, so a larger graph is as exact. Both node kinds share one score table keyed by a single
-    long. The directed edge table is built and checkpointed once; each round
-    shuffles it to meet the scores, spread over salts.
+    iterated from the uniform vector until no score moves by more than ``tolerance``
+    times the mean score 1/N, so a larger graph is as exact. Both node kinds share one
+    score table keyed by a single long. The edges are shuffled once and then stay in
+    place; each round shuffles scores and partial sums only.
     """
     spark = contacts.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = contact_edges(contacts).select(_node_key(0, "victim_id").alias("v"), _node_key(1, "associate_id").alias("a"))
-    directed = pairs.select(F.col("v").alias("src"), F.col("a").alias("dst")).unionByName(
-        pairs.select(F.col("a").alias("src"), F.col("v").alias("dst"))
-    )
+    directed = pairs.select(F.col("v").alias("src"), F.col("a").alias("dst")).union(pairs.select("a", "v"))
     degree = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    nodes = victim_nodes(contacts).select(_node_key(0, "victim_id")).unionByName(
-        associate_nodes(contacts).select(_node_key(1, "associate_id"))
+    nodes = _freeze(
+        victim_nodes(contacts)
+        .select(_node_key(0, "victim_id"))
+        .union(associate_nodes(contacts).select(_node_key(1, "associate_id")))
     )
-    nodes = _freeze(nodes.repartition(parts, "node"))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node_kind string, node_id bigint, score double")
     # Every node also gets a zero-weight edge to itself, which carries its
     # previous score through the round; each round then reads the last one once.
-    # Edges are spread over (source, salt) with the salt taken from the
-    # destination, so a node holding a large share of all edges is split over
-    # EDGE_SALTS tasks; each node's score is repeated once per salt to meet them.
-    edges = _freeze(
+    edges = (
         directed.join(degree, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"), F.lit(False).alias("own"))
-        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own")))
-        .withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(EDGE_SALTS)))
-        .repartition(parts, "src", "salt")
+        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+        .union(nodes.select("node", "node", F.lit(0.0)))
     )
-    salts = F.explode(F.sequence(F.lit(0), F.lit(EDGE_SALTS - 1)).cast("array<bigint>")).alias("salt")
-    base = (1.0 - damping) / n
-    scores = _freeze(nodes.select("node", F.lit(1.0 / n).alias("s")))
-    rounds = 0
-    cached = None
-    while True:
-        # ROUNDS_PER_JOB rounds are chained lazily (each reads the one before
-        # exactly once) and run as one job, which caches the last of them.
-        updated = scores.withColumn("prev", F.col("s"))
-        for _ in range(ROUNDS_PER_JOB):
-            updated = (
-                edges.join(updated.select(F.col("node").alias("src"), "s", salts), ["src", "salt"])
-                .groupBy("dst")
-                .agg(
-                    F.sum(F.col("s") * F.col("w")).alias("inflow"),
-                    F.max(F.when(F.col("own"), F.col("s"))).alias("prev"),
-                )
-                .select(
-                    F.col("dst").alias("node"),
-                    (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("s"),
-                    "prev",
-                )
-            )
-        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        moved = updated.agg(F.max(F.abs(F.col("s") - F.col("prev")))).first()[0] or 0.0
-        rounds += ROUNDS_PER_JOB
-        scores = updated.drop("prev")
-        # The previous cached round is no longer read once this one is cached.
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
-        if rounds % CHECKPOINT_EVERY == 0 or moved <= tolerance / n:
+    scores = nodes.select("node", F.lit(1.0 / n).alias("s"))
+    moved = float("inf")
+    with stored_edges(edges) as stored:
+        while moved > tolerance / n:
+            for _ in range(ROUNDS_PER_JOB):
+                scores = next_scores(stored, scores, (1.0 - damping) / n, damping)
             scores = _freeze(scores)
-            cached.unpersist()
-            cached = None
-        if moved <= tolerance / n:
-            break
+            moved = scores.agg(F.max(F.abs(F.col("s") - F.col("prev")))).first()[0]
     kind = F.when(F.col("node") % 2 == 0, F.lit("victim")).otherwise(F.lit("associate"))
     node_id = F.floor(F.col("node") / F.lit(2)).cast("long")
     return scores.select(kind.alias("node_kind"), node_id.alias("node_id"), F.col("s").alias("score"))

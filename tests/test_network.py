@@ -113,3 +113,17 @@ def test_pagerank_of_many_copies_is_as_exact_as_of_one(spark):
     assert len(many) == copies * len(one)
     for (kind, node), score in many.items():
         assert abs(score * copies / one[kind, node % 10] - 1) < 1e-7
+
+
+def test_pagerank_rounds_leave_the_edges_in_place(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (1, 1, 0.0), (2, 2, 0.0)], "src long, dst long, w double")
+    scores = spark.createDataFrame([(1, 0.5), (2, 0.5)], "node long, s double")
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with G.stored_edges(edges) as stored:
+            plan = G.next_scores(stored, scores, 0.075, 0.85)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    assert plan.count("Exchange hashpartitioning(src") == 1, plan  # the scores
+    assert "Bucketed: true" in plan
