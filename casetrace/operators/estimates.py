@@ -1,25 +1,30 @@
 """Approximate distinct counts and quantiles for large groups.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna sketch
-(``percentile_approx``) both merge partial sketches per task, so a group with
-a third of all rows still sends one small sketch per task to the final
-aggregate, instead of shuffling its distinct values.
+HyperLogLog sketches and the Greenwald-Khanna sketch (``percentile_approx``) both
+merge partial sketches per task, so a group with a third of all rows still sends one
+small sketch per task to the final aggregate, instead of shuffling its distinct values.
+The distinct-count sketches are sparse: a group with few values has a small one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrace.functions import is_deceased
 
-# Relative standard deviation of the distinct-count sketches: 1%, so 5% is five
-# standard deviations and 15% is far out of reach.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the buckets of a distinct-count sketch. 2**14 buckets give a relative
+# standard deviation under 1%, so 5% is five standard deviations and 15% is far out of reach.
+DISTINCT_LOG_BUCKETS = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
+def _approx_distinct(column: str) -> Column:
+    sketch = F.hll_sketch_agg(column, DISTINCT_LOG_BUCKETS)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long")
+
+
 def approx_deceased_associate_counts(victims: DataFrame, contacts: DataFrame) -> DataFrame:
     """Estimated distinct associates per deceased victim name and address (no threshold)."""
     dead = victims.filter(is_deceased()).select("victim_id", "first_name", "last_name", "address")
@@ -27,7 +32,7 @@ def approx_deceased_associate_counts(victims: DataFrame, contacts: DataFrame) ->
         contacts.select("victim_id", "associate_id")
         .join(dead, "victim_id")
         .groupBy("first_name", "last_name", "address")
-        .agg(F.approx_count_distinct("associate_id", DISTINCT_RSD).cast("long").alias("associates_estimate"))
+        .agg(_approx_distinct("associate_id").alias("associates_estimate"))
     )
 
 
@@ -37,7 +42,7 @@ def approx_distinct_victims_per_location(visits: DataFrame, locations: DataFrame
         visits.select("location_id", "victim_id")
         .join(locations.select("location_id", "location_address").distinct(), "location_id")
         .groupBy("location_id", "location_address")
-        .agg(F.approx_count_distinct("victim_id", DISTINCT_RSD).cast("long").alias("victims_estimate"))
+        .agg(_approx_distinct("victim_id").alias("victims_estimate"))
     )
 
 

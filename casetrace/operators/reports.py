@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from casetrace.functions import is_deceased
 
 NAME = ["first_name", "last_name"]
+# Parts into which one victim's visits, and applications, are counted before they are paired.
+PAIR_PARTS = 32
 
 
 def _copies(table: DataFrame, key: str, alias: str = "copies") -> DataFrame:
@@ -151,21 +153,28 @@ def deaths_by_location_and_treatment(
     """Victims with a death date who visited ``location`` and had ``treatment``.
 
     One row per (victim row, application, treatment row, visit, location row)
-    combination, as the report lists every pair.
+    combination, as the report lists every pair. The joins carry counts only; the
+    equal rows of a pair of counts are written out afterwards, spread over all tasks.
     """
+
+    def counted(links: DataFrame, chosen: DataFrame, key: str, label: str, moment: str, count: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(moment), F.lit(PAIR_PARTS)).alias(f"{count}_part")
+        return links.join(chosen.select(key, label), key).groupBy("victim_id", label, part).agg(F.count(F.lit(1)).alias(count))
+
     dead = victims.filter(F.col("died_at").isNotNull()).select("victim_id", *NAME, "died_at")
-    apps = applications.select("victim_id", "treatment_id").join(
-        treatments.filter(F.col("treatment_name") == treatment).select("treatment_id", "treatment_name"),
-        "treatment_id",
-    )
-    stays = visits.select("victim_id", "location_id").join(
-        locations.filter(F.col("location_address") == location).select("location_id", "location_address"),
-        "location_id",
-    )
+    given = treatments.filter(F.col("treatment_name") == treatment)
+    place = locations.filter(F.col("location_address") == location)
+    apps = counted(applications, given, "treatment_id", "treatment_name", "started_at", "applications")
+    stays = counted(visits, place, "location_id", "location_address", "arrived_at", "visits")
+    parts = int(victims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = [*NAME, "died_at", "location_address", "treatment_name"]
     return (
         dead.join(apps, "victim_id")
         .join(stays, "victim_id")
-        .select(*NAME, "died_at", "location_address", "treatment_name")
+        .repartition(parts, "victim_id", "applications_part", "visits_part")
+        .select(*columns, "visits", F.explode(F.sequence(F.lit(1).cast("long"), "applications")))
+        .select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "visits")))
+        .select(*columns)
     )
 
 
