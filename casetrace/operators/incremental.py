@@ -36,6 +36,21 @@ LINK_ROWS = {
     "applications": (N.application_rows, "treatments"),
 }
 
+# How case records name a row of each entity table: record field -> entity column.
+NAMED_BY = {
+    "victims": {"victim_first_name": "first_name", "victim_last_name": "last_name"},
+    "associates": {"associate_first_name": "first_name", "associate_last_name": "last_name"},
+    "hospitals": {"hospital_name": "hospital_name"},
+    "locations": {"location_address": "location_address"},
+    "treatments": {"treatment_name": "treatment_name"},
+}
+
+
+def records_naming(staged: DataFrame, entities: DataFrame, table: str) -> DataFrame:
+    """The records that name one of ``entities``; the few new names can be broadcast."""
+    names = entities.select(*(F.col(column).alias(field) for field, column in NAMED_BY[table].items()))
+    return staged.join(names.dropna().distinct(), list(NAMED_BY[table]), "left_semi")
+
 
 def _absent(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Rows of ``rows`` whose attributes (NULL-safe) match no existing row."""
@@ -71,8 +86,8 @@ def new_model_rows(
             lambda a, b: a.unionByName(b),
             [
                 rows_of(new_staged, merged["victims"], merged[other]),
-                rows_of(old_staged, added["victims"], merged[other]),
-                rows_of(old_staged, merged["victims"], added[other]),
+                rows_of(records_naming(old_staged, added["victims"], "victims"), added["victims"], merged[other]),
+                rows_of(records_naming(old_staged, added[other], other), merged["victims"], added[other]),
             ],
         ).distinct()
         fresh = _absent(candidates, model[name], key)
