@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 #: Unknown words whose scores a task remembers before it starts over.
 _REMEMBERED = 200_000
+#: Words of a text that are looked up together.
+_TOGETHER = 10_000
 
 
 @dataclass
@@ -40,32 +43,47 @@ class _Scorer(dict):
     def __init__(self, model: LanguageModel):
         super().__init__((w, i) for w, i in model.rows.items() if w[0] != " ")
         self.model, self.known, self.next = model, dict(self), len(model.scores)
+        self.waiting: list[list[int]] = []
         self.table = np.concatenate([model.scores, np.zeros((_REMEMBERED, len(model.languages)), np.float32)])
 
     def __missing__(self, word: str) -> int:
         row = self[word] = self.next
-        self.table[row] = self._by_ngrams(f"<{word}>")
+        self.waiting.append(self._longest_ngrams(f"<{word}>"))
         self.next += 1
         return row
 
-    def _by_ngrams(self, word: str) -> np.ndarray | float:
+    def _longest_ngrams(self, word: str) -> list[int]:
         rows = self.model.rows
         for size in range(self.model.longest, 0, -1):
             found = [r for i in range(len(word) - size + 1) if (r := rows.get(" " + word[i : i + size])) is not None]
             if found:
-                return self.model.scores[found].mean(axis=0)
-        return 0.0
+                return found
+        return []
+
+    def _score_waiting(self) -> None:
+        """Give each new word the mean of its n-grams, or 0 if it has none; all at once, as most texts bring some."""
+        sizes = np.fromiter(map(len, self.waiting), np.int64, len(self.waiting))
+        some, starts = sizes > 0, sizes.cumsum() - sizes
+        means = np.zeros((len(sizes), len(self.model.languages)), np.float32)
+        if some.any():
+            ngrams = np.fromiter(chain.from_iterable(self.waiting), np.int64, sizes.sum())
+            means[some] = np.add.reduceat(self.model.scores[ngrams], starts[some]) / sizes[some, None]
+        self.table[self.next - len(sizes) : self.next] = means
+        self.waiting = []
 
     def total(self, words: list[str]) -> np.ndarray:
         """The summed log frequencies of the words in each language."""
         total = np.zeros(len(self.model.languages))
-        for start in range(0, len(words), _REMEMBERED // 2):
-            if self.next > len(self.table) - _REMEMBERED // 2:
+        for start in range(0, len(words), _TOGETHER):
+            if self.next > len(self.table) - _TOGETHER:
                 self.clear()
                 self.update(self.known)
                 self.next = len(self.model.scores)
-            part = words[start : start + _REMEMBERED // 2]
-            total += self.table[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(axis=0)
+            part = words[start : start + _TOGETHER]
+            rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+            if self.waiting:
+                self._score_waiting()
+            total += self.table[rows].sum(axis=0)
         return total
 
 
