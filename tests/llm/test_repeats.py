@@ -32,6 +32,22 @@ def test_shared_passages_are_found_wherever_they_stand(documents_of):
         assert r.first_doc_id == 3 and r.is_first == (r.doc_id == 3)
 
 
+def test_short_passages_are_found_from_end_to_end(documents_of):
+    texts, passages = [], []
+    for i in range(150):
+        passages.append(prose(f"shared {i}", 30))
+        texts += [f"{prose(f'{i} {side}', 40)} {passages[i]} {prose(f'{side} {i}', 40)}" for side in "ab"]
+    found = {r.doc_id: r for r in repeated_passages(documents_of(texts)).collect()}
+    for i, text in enumerate(texts):
+        assert text.encode()[found[i].start : found[i].end].decode() == passages[i // 2]
+        assert found[i].words == 30
+
+
+def test_one_word_over_and_over_is_found_wherever_it_begins(documents_of):
+    texts = [f"{prose(i, 30 + i)} {'wolan ' * (60 + i)}{prose(-i, 30)}" for i in range(1, 9)]  # made-up junk
+    assert {r.doc_id for r in repeated_passages(documents_of(texts)).collect()} == set(range(8))
+
+
 def test_odd_rows(odd_documents, no_documents):
     assert repeated_passages(odd_documents).count() == 0  # repeated rows are one document
     assert repeated_passages(no_documents).count() == 0
