@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casetrace.llm.tables import keep, map_rows
 
-#: Characters of a signature at most, bytes that the rolling hash sees, and the smallest block.
+#: Characters of a signature that a block size aims at, bytes that the rolling hash sees, and the smallest block.
 LENGTH, WINDOW, SMALLEST = 64, 7, 3
 #: Signatures are alike only if they share a run of so many characters (or one is shorter).
 SHARED_RUN = 7
@@ -38,7 +38,7 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 
 
 def _signature(data: bytes, rolling: np.ndarray, block: int) -> str:
-    cuts = (np.flatnonzero(rolling % np.uint32(block) == block - 1) + 1).tolist()[: LENGTH - 1]
+    cuts = (np.flatnonzero(rolling % np.uint32(block) == block - 1) + 1).tolist()
     ends = cuts if cuts and cuts[-1] == len(data) else [*cuts, len(data)]
     starts = [0, *ends[:-1]]
     return "".join(ALPHABET[zlib.crc32(data[a:b]) & 63] for a, b in zip(starts, ends, strict=True))

@@ -19,6 +19,13 @@ def test_likeness_follows_the_edits():
     assert likeness(fuzzy_hash("a" * 10), fuzzy_hash(prose(1, 5000))) == 0.0
 
 
+def test_repeated_lines_count_over_the_whole_text():
+    line, other = prose("line", 12) + "\n", prose("other line 1", 12) + "\n"
+    text, opening = fuzzy_hash(line * 1000), fuzzy_hash(line * 100 + other * 900)  # made-up junk
+    assert likeness(text, fuzzy_hash(line * 990)) > 0.95
+    assert likeness(text, opening) < 0.3
+
+
 def test_each_document_meets_the_next(spark, documents_of):
     texts = [prose(i, i * 5) for i in range(60)]
     found = {r.doc_id: r for r in fingerprint_edits(documents_of(texts).repartition(7)).collect()}
