@@ -98,14 +98,14 @@ def _words(text: bytes) -> tuple[list[int], list[int]]:
 def word_runs(text: bytes, copied: list[tuple[int, int]], count: int) -> list[tuple[int, int, int, int]]:
     """Runs of ``count`` words near copied chunks: number of the first word, start, end and digest.
 
-    A shared passage begins at most SEEN + LARGEST bytes before its first copied chunk, and ends at
-    most LARGEST bytes after its last one.
+    A shared passage begins at most SEEN + 2 * LARGEST bytes before its first copied chunk, and ends
+    at most 2 * LARGEST bytes after its last one.
     """
     starts, ends = _words(text)
     runs, done = [], 0
     for start, end in sorted(copied):
-        first = max(done, bisect_left(starts, start - SEEN - LARGEST))
-        done = max(done, bisect_right(ends, end + LARGEST) - count + 1)
+        first = max(done, bisect_left(starts, start - SEEN - 2 * LARGEST))
+        done = max(done, bisect_right(ends, end + 2 * LARGEST) - count + 1)
         runs += [(i, starts[i], ends[i + count - 1], _digest(text[starts[i] : ends[i + count - 1]])) for i in range(first, done)]
     return runs
 
