@@ -6,10 +6,25 @@ that are easy to store and compare: counts, digests and joined labels.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetrace.llm import fuzzy_hash, language, licenses, mixing, neighbours, packing, pii, repeats, simhash
+from casetrace.llm import (
+    filter_audit,
+    fuzzy_hash,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    ranking,
+    repeats,
+    secret_scan,
+    simhash,
+)
 from casetrace.llm.tables import keep, read_table
 
 #: Weights of the sources in the mix, by name, from the first source on and then over again.
@@ -35,10 +50,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def _joined(spans: Column) -> Column:
-    kinds = F.array(*map(F.lit, pii.KINDS))
+def _joined(spans: Column, kinds: Sequence[str] = pii.KINDS) -> Column:
+    names = F.array(*map(F.lit, kinds))
     return F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ","
+        F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ","
     )
 
 
@@ -129,3 +144,118 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
         labels(F.concat("phrases.label", "notices.label")).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(best, F.lit(0.0))).alias("score"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    items = read_table(spark, folder, "benchmark")
+    return ranking.rank_documents(read_table(spark, folder, "documents"), items, count=50)
+
+
+#: The same for DuckDB, which scores every document that shares a word with an item.
+RANKED_DOCUMENTS_SQL = r"""
+with words as (
+    select doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) as term
+    from documents
+),
+found as (select doc_id, term, count(*) as tf from words group by all),
+sizes as (select doc_id, sum(tf)::bigint as n from found group by all),
+totals as (select count(*)::bigint as docs, sum(n)::bigint as terms from sizes),
+asked as (
+    select distinct item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) as term
+    from benchmark
+),
+weights as (
+    select term, floor(1000 * ln((2 * docs + 2)::double / (2 * count(*) + 1)::double))::bigint as w
+    from found, totals group by term, docs
+),
+scores as (
+    select item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * docs // terms))))::bigint as score
+    from asked join weights using (term) join found using (term) join sizes using (doc_id), totals
+    group by all
+),
+ranked as (
+    select item_id, (row_number() over (partition by item_id order by score desc, doc_id))::int as rank, doc_id, score
+    from scores where score > 0
+)
+select * from ranked where rank <= 50
+"""
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords and keys in each document.
+
+    The counts and ``base_sha256`` cover those that stand in the text as they are; ``spans`` lists these
+    and the encoded ones.
+    """
+    kinds = secret_scan.KINDS
+    plain = F.filter("spans", lambda s: s["plain"])
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+
+    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(kinds)),
+        F.sha2(_joined(plain, kinds), 256).alias("base_sha256"),
+        _joined(F.col("spans"), kinds).alias("spans"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order of application, for each language.
+
+    Documents without a language form a part with an empty name. Losses count the labelled documents.
+    """
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    labels = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    parts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part")).join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(parts, filter_audit.failed_rules(docs))
+
+
+#: The same for DuckDB: each document's failed filters as bits, counted anew for every order and step.
+FILTER_INTERACTIONS_SQL = r"""
+with texts as (
+    select doc_id, coalesce(lang, '') as part, coalesce(text, '') as text,
+        list_filter(string_split_regex(coalesce(text, ''), '[\x20\x09-\x0D]+'), lambda w: w <> '') as words
+    from documents
+),
+failed as (
+    select doc_id, part, coalesce(quality = 1, false) as good, coalesce(toxic = 1, false) as toxic, [
+            len(words) < 200,
+            100 * len(list_distinct(words)) < 50 * len(words),
+            100 * (length(text) - length(regexp_replace(text, '[A-Z]', '', 'g'))) > 3 * length(text),
+            regexp_matches(text, '[#$%&*|]'),
+            row_number() over (partition by text order by doc_id) > 1
+        ] as fails
+    from texts left join labels using (doc_id)
+),
+grouped as (select part, fails, count(*) as n, sum(good::int) as good, sum(toxic::int) as toxic from failed group by part, fails),
+letters as (select unnest(range(1, 6)) as i),
+orders as (
+    select [a.i, b.i, c.i, d.i, e.i] as places
+    from letters a, letters b, letters c, letters d, letters e
+    where len(list_distinct([a.i, b.i, c.i, d.i, e.i])) = 5
+),
+steps as (
+    select p.part, list_aggregate(list_transform(places, lambda i: chr((64 + i)::int)), 'string_agg', '') as filter_order,
+        s.i::int as step, places[s.i] as place, places[:s.i - 1] as before
+    from (select distinct part from grouped) p, orders, letters s
+),
+counted as (
+    select part, filter_order, step, place,
+        sum(n * (not early and not fails[place])::int) as kept,
+        sum(n * (not early and fails[place])::int) as removed,
+        sum(n * (early and fails[place])::int) as redundant,
+        sum(n * (fails[place] and len(list_filter(fails, lambda f: f)) = 1)::int) as unique_fails,
+        sum(good * (not early and fails[place])::int) as good_lost,
+        sum(toxic * (not early and fails[place])::int) as toxic_lost
+    from (select s.*, fails, n, good, toxic, len(list_filter(before, lambda i: fails[i])) > 0 as early from steps s join grouped using (part))
+    group by all
+)
+select part, filter_order, step, kept, removed, redundant, unique_fails, good_lost, toxic_lost,
+    sum(removed) over (partition by part, place) as shapley
+from counted
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casetrace.session import fresh_folder
+from casetrace.sources.storage import remove_created
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +30,26 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``keep``, whose tables are removed when the block ends.
+
+    What the block returns must not read them any more: write it with ``keep`` first.
+    """
+    paths: list[str] = []
+
+    def keep_for_now(df: DataFrame, label: str) -> DataFrame:
+        paths.append(fresh_folder(spark, label))
+        df.write.parquet(paths[-1])
+        return spark.read.schema(df.schema).parquet(paths[-1])
+
+    try:
+        yield keep_for_now
+    finally:
+        for path in paths:
+            remove_created(spark, path)
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable[..., tuple]], schema: str) -> DataFrame:
     """Turn each row into one row of ``schema`` with a plain Python function.
 
