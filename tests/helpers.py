@@ -7,23 +7,10 @@ import decimal
 import math
 import os
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-TABLES = (
-    "case_lines",
-    "victims",
-    "associates",
-    "hospitals",
-    "locations",
-    "treatments",
-    "contacts",
-    "admissions",
-    "visits",
-    "applications",
-)
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -34,10 +21,8 @@ def data_dir(name: str) -> str:
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for table in TABLES:
-        path = os.path.join(folder, f"{table}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
