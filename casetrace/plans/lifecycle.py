@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from casetrace.operators.incremental import new_model_rows
 from casetrace.plans import reports as report_jobs
 from casetrace.plans.loading import case_lines_at, write_staging
 from casetrace.plans.model_build import model_row_counts, write_case_model
-from casetrace.schema import MODEL_TABLES
+from casetrace.schema import ENTITY_TABLES, LINK_TABLES, MODEL_SCHEMAS, MODEL_TABLES
 from casetrace.session import fresh_folder
 from casetrace.sources.case_files import file_name_date
-from casetrace.sources.model import model_parts, new_part, read_model, read_table, table_path
+from casetrace.sources.model import WrittenModel, model_parts, new_part, read_model, read_table, table_path
 from casetrace.sources.storage import COMPLETE_MARKER, mark_complete, path_exists, remove_created
 
 # Reports that can be delivered by name; each takes (spark, model folder).
@@ -33,13 +35,20 @@ REPORTS = {
 }
 
 
-def append_case_records(spark: SparkSession, new_staged: DataFrame, old_staged: DataFrame, model_folder: str) -> DataFrame:
+def append_case_records(
+    spark: SparkSession,
+    new_staged: DataFrame,
+    old_staged: DataFrame,
+    model_folder: str,
+    written: WrittenModel | None = None,
+) -> DataFrame:
     """Merge newly staged records into the model at ``model_folder``.
 
     The new rows of all tables go to a folder of their own and become visible
     together, once the last is written. If a run stops before that, the model is
-    unchanged and the append can simply be run again. Returns (table_name,
-    existing, added) per table.
+    unchanged and the append can simply be run again. If this run built the model,
+    ``written`` is its record, so that the new rows can be dropped with it.
+    Returns (table_name, existing, added) per table.
     """
     parts = model_parts(spark, model_folder)
     model = {name: read_table(spark, model_folder, name, parts) for name in MODEL_TABLES}
@@ -50,6 +59,8 @@ def append_case_records(spark: SparkSession, new_staged: DataFrame, old_staged:
         for name in MODEL_TABLES:
             added[name].write.mode("errorifexists").parquet(table_path(part, name))
             counts.append((name, model[name].count(), spark.read.parquet(table_path(part, name)).count()))
+        if written:
+            written.paths += [*(table_path(part, name) for name in MODEL_TABLES), part]
         mark_complete(spark, part)
     except BaseException:
         remove_created(spark, part)
@@ -88,6 +99,29 @@ def rebuild_case_model(staged: DataFrame, target: str) -> DataFrame:
     return model_row_counts(read_model(spark, target))
 
 
+def drop_model(spark: SparkSession, written: WrittenModel) -> DataFrame:
+    """Remove what this run wrote of a model, complete or partial; nothing else in its folder.
+
+    Readers stop seeing the model first, then the link tables go, and then the entity tables that they
+    refer to. If the removal stops midway, it can be repeated. Missing tables are no error. Afterwards
+    the folder can take a new model. Returns (table_name, rows_removed) for all nine tables, with 0 for
+    those that were missing.
+    """
+    rows = dict.fromkeys(MODEL_TABLES, 0)
+    tables = {name: [p for p in written.paths if p.endswith(f"/{name}.parquet")] for name in LINK_TABLES + ENTITY_TABLES}
+    others = [p for p in written.paths if not any(p in paths for paths in tables.values())]
+    for path in (p for p in others if p.endswith(COMPLETE_MARKER)):
+        remove_created(spark, path)
+    for name, paths in tables.items():
+        for path in filter(partial(path_exists, spark), paths):
+            rows[name] += spark.read.schema(MODEL_SCHEMAS[name]).parquet(path).count()
+            remove_created(spark, path)
+    for path in others:
+        remove_created(spark, path)
+    written.paths.clear()
+    return spark.createDataFrame(list(rows.items()), "table_name string, rows_removed bigint")
+
+
 def drop_staging(spark: SparkSession, load) -> None:
     """Remove the staging table a load wrote in this run, leaving the model; fails if it is gone."""
     if not path_exists(spark, load.staging):

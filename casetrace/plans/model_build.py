@@ -27,8 +27,8 @@ from casetrace.operators.reports import deaths_by_hospital as _deaths_by_hospita
 from casetrace.plans.quality import enforce_valid_model
 from casetrace.schema import ENTITY_TABLES, MODEL_TABLES
 from casetrace.session import checkpoint_root, fresh_folder
-from casetrace.sources.model import Model, read_model, read_table, table_path
-from casetrace.sources.storage import mark_complete, path_exists, remove_created
+from casetrace.sources.model import Model, WrittenModel, read_model, read_table, table_path
+from casetrace.sources.storage import mark_complete, marker_path, path_exists, remove_created
 
 
 # Entity builders, each a function of the staged records.
@@ -50,7 +50,7 @@ LINK_BUILDERS: dict[str, tuple[Callable[[DataFrame, DataFrame, DataFrame], DataF
 }
 
 
-def _write_concurrently(builds: dict[str, Callable[[], DataFrame]], target: str, created: list[str]) -> None:
+def _write_concurrently(builds: dict[str, Callable[[], DataFrame]], written: WrittenModel) -> None:
     """Build and write independent tables as concurrent Spark jobs.
 
     The tables of one phase do not read each other, so their jobs are
@@ -59,9 +59,10 @@ def _write_concurrently(builds: dict[str, Callable[[], DataFrame]], target: str,
     """
 
     def build_and_write(name: str) -> None:
-        builds[name]().write.mode("errorifexists").parquet(table_path(target, name))
+        builds[name]().write.mode("errorifexists").parquet(table_path(written.folder, name))
 
-    created.extend(table_path(target, name) for name in builds)
+    for name in builds:
+        written.note(table_path(written.folder, name))
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
         futures = [pool.submit(build_and_write, name) for name in builds]
     for future in futures:
@@ -134,7 +135,9 @@ class ModelExistsError(FileExistsError):
     """A model table is already present where a fresh build was asked for."""
 
 
-def write_case_model(staged: DataFrame, target: str, verify: bool = True) -> DataFrame:
+def write_case_model(
+    staged: DataFrame, target: str, verify: bool = True, written: WrittenModel | None = None
+) -> DataFrame:
     """Build the nine tables from ``staged`` and write them under ``target``.
 
     Refuses to start when any model table already exists there. Entity tables
@@ -142,38 +145,38 @@ def write_case_model(staged: DataFrame, target: str, verify: bool = True) -> Dat
     entities. With ``verify`` the written model is checked (keys unique and
     non-NULL, every link key present in its parent) before it is marked
     complete. If anything fails, every table this run wrote is removed again,
-    so a failed build leaves the target as it found it. Returns
+    so a failed build leaves the target as it found it. Give a ``written`` record
+    of the same folder to be able to drop the model later in this run. Returns
     (table_name, row_count) read back from the written tables.
     """
     spark = staged.sparkSession
     present = [t for t in MODEL_TABLES if path_exists(spark, table_path(target, t))]
     if present:
         raise ModelExistsError(f"model tables already exist in {target}: {present}")
-    created: list[str] = []
+    written = written or WrittenModel(target)
+    earlier = len(written.paths)
     try:
         _write_concurrently(
             {name: (lambda build=build: build(staged)) for name, build in ENTITY_BUILDERS.items()},
-            target,
-            created,
+            written,
         )
-        written = {name: read_table(spark, target, name) for name in ENTITY_TABLES}
+        entities = {name: read_table(spark, target, name) for name in ENTITY_TABLES}
         _write_concurrently(
             {
-                name: (lambda build=build, other=other: build(staged, written["victims"], written[other]))
+                name: (lambda build=build, other=other: build(staged, entities["victims"], entities[other]))
                 for name, (build, other) in LINK_BUILDERS.items()
             },
-            target,
-            created,
+            written,
         )
         if verify:
-            report = f"{target}/_validation.parquet"
-            created.append(report)
-            enforce_valid_model(read_model(spark, target), report)
+            enforce_valid_model(read_model(spark, target), written.note(f"{target}/_validation.parquet"))
         rows = [tuple(r) for r in model_row_counts(read_model(spark, target)).collect()]
         mark_complete(spark, target)
+        written.note(marker_path(target))
     except BaseException:
-        for path in created:
+        for path in written.paths[earlier:]:
             remove_created(spark, path)
+        del written.paths[earlier:]
         raise
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,18 @@ def read_table(spark: SparkSession, folder: str, table: str, parts: list[str] |
     return spark.read.schema(MODEL_SCHEMAS[table]).parquet(*paths)
 
 
+@dataclass
+class WrittenModel:
+    """A model folder and everything this run wrote there; each path is noted before it is written."""
+
+    folder: str
+    paths: list[str] = field(default_factory=list)
+
+    def note(self, path: str) -> str:
+        self.paths.append(path)
+        return path
+
+
 @dataclass(frozen=True)
 class Model:
     """The nine model tables as DataFrames."""

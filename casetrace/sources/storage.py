@@ -33,9 +33,14 @@ def remove_created(spark: SparkSession, path: str) -> None:
         fs.delete(hadoop_path, True)
 
 
+def marker_path(folder: str) -> str:
+    """The marker file of a folder."""
+    return f"{folder.rstrip('/')}/{COMPLETE_MARKER}"
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Create an empty marker file in one step: from then on readers see the folder."""
-    fs, marker = _fs_path(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs, marker = _fs_path(spark, marker_path(folder))
     if not fs.createNewFile(marker):
         raise FileExistsError(f"{folder} is already marked as complete")
 
@@ -47,7 +52,7 @@ def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]
         return []
     names = sorted(s.getPath().getName() for s in fs.listStatus(path))
     folders = [f"{parent.rstrip('/')}/{name}" for name in names if name.startswith(prefix)]
-    return [folder for folder in folders if path_exists(spark, f"{folder}/{COMPLETE_MARKER}")]
+    return [folder for folder in folders if path_exists(spark, marker_path(folder))]
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

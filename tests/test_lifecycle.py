@@ -13,7 +13,8 @@ from casetrace.plans.model_build import ModelExistsError, write_case_model
 from casetrace.plans.reports import deaths_by_hospital
 from casetrace.schema import MODEL_TABLES
 from casetrace.sources.case_files import file_name_date
-from casetrace.sources.model import read_model, table_path
+from casetrace.sources.model import WrittenModel, read_model, table_path
+from casetrace.sources.storage import path_exists, remove_created
 from tests.helpers import data_dir
 
 
@@ -81,8 +82,6 @@ def test_failed_build_leaves_nothing(spark, staged, tmp_path):
     target = str(tmp_path / "model")
     with pytest.raises(Exception):
         write_case_model(staged.unionByName(bad), target)
-    from casetrace.sources.storage import path_exists
-
     assert not any(path_exists(spark, table_path(target, n)) for n in MODEL_TABLES)
 
 
@@ -170,3 +169,57 @@ def test_export_keeps_nulls(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
     lines = [json.loads(l) for l in spark.read.text(path).collect() for l in [l.value]]
     assert all(set(obj) == {"hospital_name", "hospital_address", "deaths"} for obj in lines)
+
+
+def test_dropped_model_makes_room_and_spares_the_rest(spark, staged, tmp_path):
+    old, new = staged.filter("line_no % 3 > 0"), staged.filter("line_no % 3 = 0")
+    written, other = WrittenModel(str(tmp_path / "model")), str(tmp_path / "model" / "other")
+    write_case_model(staged, other)
+    (tmp_path / "model" / "notes.txt").write_text("not part of the model")
+    write_case_model(old, written.folder, written=written)
+    append_case_records(spark, new, old, written.folder, written=written)
+    held = {name: table.count() for name, table in read_model(spark, written.folder).items()}
+    rows, before = staged.count(), _values(read_model(spark, other))
+
+    dropped = lifecycle.drop_model(spark, written)
+    assert dict(map(tuple, dropped.collect())) == held
+    assert {p.name for p in (tmp_path / "model").iterdir() if not p.name.startswith(".")} == {"other", "notes.txt"}
+    assert not any(r.rows_removed for r in lifecycle.drop_model(spark, written).collect())
+    assert staged.count() == rows and _values(read_model(spark, other)) == before
+    again = write_case_model(staged, written.folder, written=written)
+    assert {r.table_name: r.row_count for r in again.collect()} == {n: t.count() for n, t in read_model(spark, other).items()}
+
+
+def test_partial_model_is_dropped_in_order(spark, staged, tmp_path, monkeypatch):
+    """Some tables are gone already, and the removal stops once, as if the run lost its storage."""
+    written = WrittenModel(str(tmp_path))
+    write_case_model(staged, written.folder, written=written)
+    remove_created(spark, table_path(written.folder, "visits"))
+    remove_created(spark, table_path(written.folder, "victims"))
+    removed = []
+
+    def remove(session, path):
+        if len(removed) == 4:
+            removed.append("stop")
+            raise OSError("storage is away")
+        removed.append(path.rsplit("/", 1)[-1])
+        remove_created(session, path)
+
+    monkeypatch.setattr(lifecycle, "remove_created", remove)
+    with pytest.raises(OSError):
+        lifecycle.drop_model(spark, written)
+    assert removed[1:] == ["contacts.parquet", "admissions.parquet", "applications.parquet", "stop"]
+    left = {r.table_name: r.rows_removed for r in lifecycle.drop_model(spark, written).collect()}
+    assert left["associates"] > 0 and left["victims"] == left["visits"] == left["contacts"] == 0
+    assert not any(path_exists(spark, table_path(written.folder, n)) for n in MODEL_TABLES)
+
+
+def test_whole_flow_drops_staging_and_delivers_reports(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lifecycle, "fresh_folder", lambda *_: str(tmp_path))
+    rows = lifecycle.case_files_to_reports(spark, data_dir("sf0.001")).collect()
+    assert {r.report for r in rows} == set(lifecycle.REPORTS)
+    assert not path_exists(spark, str(tmp_path / "load" / "staging.parquet"))
+    assert path_exists(spark, str(tmp_path / "load" / "load_summary.parquet"))
+    for row in rows:
+        report = lifecycle.REPORTS[row.report](spark, str(tmp_path / "model"))
+        assert row.rows == report.count() == spark.read.text(row.path).count()
