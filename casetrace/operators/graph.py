@@ -201,3 +201,45 @@ def contact_pagerank(contacts: DataFrame, damping: float = 0.85, tolerance: floa
     kind = F.when(F.col("node") % 2 == 0, F.lit("victim")).otherwise(F.lit("associate"))
     node_id = F.floor(F.col("node") / F.lit(2)).cast("long")
     return scores.select(kind.alias("node_kind"), node_id.alias("node_id"), F.col("s").alias("score"))
+
+
+def earliest_exposure(contacts: DataFrame, victims: DataFrame, source: int = 1) -> DataFrame:
+    """(node_kind, node_id, reached_at): when an infection from ``source`` could first reach each person.
+
+    The source is reached at its first suspicion. A contact passes the infection on, either way, if one
+    of the two is reached before it ends: at its start, or when that one was reached, if that is later.
+    A contact without an end lasts for an instant; one that ends before it starts is left out.
+
+    Each round passes on only what the last one improved, until nothing does. A person may be reached
+    earlier in a later round, over more but earlier contacts.
+    """
+    checkpoint_root(contacts.sparkSession)
+    ended_at = F.coalesce("ended_at", "started_at")
+    links = (
+        contacts.select(_node_key(0, "victim_id").alias("v"), _node_key(1, "associate_id").alias("a"), "started_at", ended_at.alias("ended_at"))
+        .dropna()
+        .where("ended_at >= started_at")
+        .distinct()
+    )
+    links = _freeze(links.select(F.col("v").alias("node"), F.col("a").alias("other"), "started_at", "ended_at").union(
+        links.select("a", "v", "started_at", "ended_at")
+    ))
+    start = victims.where((F.col("victim_id") == source) & F.col("first_suspected_at").isNotNull())
+    start = start.select(_node_key(0, "victim_id"), F.col("first_suspected_at").alias("at")).distinct()
+    reached = _freeze(start.withColumn("improved", F.lit(True)))
+    while reached.where("improved").limit(1).count():
+        passed_on = (
+            links.join(reached.where("improved"), "node")
+            .where("at <= ended_at")
+            .groupBy(F.col("other").alias("node"))
+            .agg(F.min(F.greatest("started_at", "at")).alias("new"))
+        )
+        known = reached.select("node", "at", F.lit(None).cast("timestamp_ntz").alias("new"))
+        reached = _freeze(
+            known.unionByName(passed_on, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("at").alias("at"), F.min("new").alias("new"))
+            .select("node", F.least("at", "new").alias("at"), F.coalesce(F.col("new") < F.col("at"), F.col("at").isNull()).alias("improved"))
+        )
+    kind = F.when(F.col("node") % 2 == 0, F.lit("victim")).otherwise(F.lit("associate"))
+    return reached.select(kind.alias("node_kind"), F.floor(F.col("node") / 2).cast("long").alias("node_id"), F.col("at").alias("reached_at"))

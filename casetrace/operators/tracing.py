@@ -116,3 +116,71 @@ def treatment_courses(applications: DataFrame, treatments: DataFrame) -> DataFra
     keys = ["victim_id", "treatment_name"]
     daily = _join_periods(periods.withColumn("day", F.to_date("started_at")), [*keys, "day"])
     return _join_periods(daily.drop("day"), keys)
+
+
+def _days(periods: DataFrame) -> DataFrame:
+    """Cut periods (arrived_at to departed_at) at midnight: one row for each ``day``, with ``begins`` and ``ends``."""
+    day = F.explode(F.sequence(F.to_date("arrived_at"), F.to_date("departed_at")))
+    midnight = F.col("day").cast("timestamp_ntz")
+    return (
+        periods.withColumn("day", day)
+        .withColumn("begins", F.greatest("arrived_at", midnight))
+        .withColumn("ends", F.least("departed_at", midnight + F.expr("interval '23:59:59.999999' hour to second")))
+    )
+
+
+def overlap_exposure(visits: DataFrame, victims: DataFrame, locations: DataFrame) -> DataFrame:
+    """Victims who were at a location together with another victim who later died, by location and day.
+
+    Returns location_id, location_address, exposure_day, source_victims (those who died after they
+    arrived) and exposed_victims, for days with a source. Visits include both ends. Visits with a null
+    key or time, or that end before they begin, are left out. Copies of a row count once.
+
+    Visits are not compared with each other. A visit meets another victim's source if, of the sources
+    that began before it ended, the one that ends last still ran when it began. So each moment only
+    keeps the two sources that end last, of two victims, as one of them may be the visitor. They are
+    carried from one moment of the day to the next: a crowded evening has as many rows as it has
+    different minutes, however many people came.
+    """
+    place = ["location_id", "day"]
+    died = victims.where("died_at is not null").groupBy("victim_id").agg(F.max("died_at").alias("died_at"))
+    visits = (
+        visits.select("location_id", "victim_id", "arrived_at", "departed_at")
+        .dropna()
+        .where("departed_at >= arrived_at")
+        .distinct()
+        .join(died, "victim_id", "left")
+        .withColumn("source", F.coalesce(F.col("died_at") > F.col("arrived_at"), F.lit(False)))
+    )
+    visits = _days(visits).select(*place, "victim_id", "source", "begins", "ends")
+
+    # of the sources that begin together, the two that end last, of two victims
+    begun = visits.where("source").groupBy(*place, "begins", "victim_id").agg(F.max("ends").alias("ends"))
+    last_first = Window.partitionBy(*place, "begins").orderBy(F.desc("ends"), "victim_id")
+    begun = begun.withColumn("n", F.row_number().over(last_first)).where("n <= 2")
+    source = F.struct("ends", "victim_id").alias("source")
+    moments = begun.select(*place, F.col("begins").alias("at"), F.lit(False).alias("asks"), source).unionByName(
+        visits.select(*place, F.col("ends").alias("at"), F.lit(True).alias("asks")).distinct(), allowMissingColumns=True
+    )
+    in_order = Window.partitionBy(*place).orderBy("at", "asks", "source")
+    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    # When the last to end changes, the one before takes the second place. It outlasts all others.
+    earlier = F.max("source").over(before)
+    second = F.when(earlier["victim_id"] != F.col("source.victim_id"), F.least(earlier["ends"], F.col("source.ends")))
+    moments = (
+        moments.withColumn("second", second)
+        .select(*place, F.col("at").alias("ends"), "asks", F.max("source").over(so_far).alias("last"), F.max("second").over(so_far).alias("second"))
+        .where("asks")
+        .drop("asks")
+    )
+    meets = F.when(F.col("last.victim_id") != F.col("victim_id"), F.col("last.ends")).otherwise(F.col("second")) >= F.col("begins")
+    return (
+        visits.join(moments, [*place, "ends"])
+        .groupBy(*place, "victim_id")
+        .agg(F.bool_or("source").alias("source"), F.coalesce(F.bool_or(meets), F.lit(False)).alias("exposed"))
+        .groupBy(*place)
+        .agg(F.count_if("source").alias("source_victims"), F.count_if("exposed").alias("exposed_victims"))
+        .where("source_victims > 0")
+        .join(locations.select("location_id", "location_address").distinct(), "location_id", "left")
+        .select("location_id", "location_address", F.col("day").alias("exposure_day"), "source_victims", "exposed_victims")
+    )

@@ -21,3 +21,8 @@ def exposure_hops_from_victim(spark: SparkSession, folder: str, source: int = 1,
 def contact_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of every victim and associate in the contact network."""
     return G.contact_pagerank(read_table(spark, folder, "contacts"))
+
+
+def earliest_exposure_from_victim(spark: SparkSession, folder: str, source: int = 1) -> DataFrame:
+    """When an infection that starts from one victim (victim 1 by default) could first have reached each person."""
+    return G.earliest_exposure(read_table(spark, folder, "contacts"), read_table(spark, folder, "victims"), source)

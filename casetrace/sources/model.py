@@ -40,6 +40,13 @@ def read_table(spark: SparkSession, folder: str, table: str, parts: list[str] |
     return spark.read.schema(MODEL_SCHEMAS[table]).parquet(*paths)
 
 
+def read_all_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The visits of the model together with those of crowded days, without their keys."""
+    columns = ["location_id", "victim_id", "arrived_at", "departed_at"]
+    crowds = spark.read.schema(MODEL_SCHEMAS["visits"]).parquet(table_path(folder, "crowd_visits"))
+    return read_table(spark, folder, "visits").select(columns).union(crowds.select(columns))
+
+
 @dataclass
 class WrittenModel:
     """A model folder and everything this run wrote there; each path is noted before it is written."""
