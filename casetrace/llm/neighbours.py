@@ -3,11 +3,17 @@
 Every vector is filed under its nearest centroid, and vectors near a border also under the other
 centroids that are about as near. A query finds the nearest centroids by walking a graph that links
 each centroid with those around it, and reads only the lists whose centroid is not much farther away
-than the nearest one. Long lists are split, so that no task gets more than a bounded part.
+than the nearest one. How much farther is measured: a sample of queries is answered exactly, and the
+lists that hold those answers set the limit. Long lists are split, so that no task gets more than a
+bounded part.
+
+One more component gives all vectors the same length, so that the nearest one to a query is the one with
+the largest inner product.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -70,20 +76,29 @@ class CentroidGraph:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector is neither null nor zero and holds only finite numbers."""
+    """vec_id and vector of the rows that have both; the vector isn't zero and holds only finite numbers."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id"])
 
 
-def fit_centroids(vectors: DataFrame, lists: int, sample: int, rounds: int = 12, seed: int = 0) -> CentroidGraph:
-    """Balanced k-means over about ``sample`` vectors, chosen by a hash of their ids.
+def lift(vectors: np.ndarray, length: float, asks: bool) -> np.ndarray:
+    """Bring vectors to one length: with one more component, or, for queries, by stretching them."""
+    squares = (vectors**2).sum(axis=1)
+    if asks:
+        return np.column_stack([vectors * (length / np.sqrt(squares))[:, None], np.zeros(len(vectors))])
+    return np.column_stack([vectors, np.sqrt(np.maximum(length**2 - squares, 0))])
 
-    Only the sample reaches the driver. After each round, centroids with very few vectors move next to those with the most.
-    """
-    share = sample / max(1, vectors.count())
-    taken = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000)
-    taken = taken.orderBy("vec_id").select("vector").toPandas()["vector"]
-    points = np.stack([np.asarray(v, np.float64) for v in taken]) if len(taken) else np.zeros((1, 1))
+
+def _sample(vectors: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of about ``size`` of ``total`` rows, chosen by a hash of their ids."""
+    share = size / max(1, total)
+    rows = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000).orderBy("vec_id").toPandas()
+    return rows["vec_id"].to_numpy(np.int64), np.stack([np.asarray(v, np.float64) for v in rows["vector"]]) if len(rows) else np.zeros((0, 1))
+
+
+def fit_centroids(points: np.ndarray, lists: int, rounds: int = 12, seed: int = 0) -> CentroidGraph:
+    """Balanced k-means. After each round, centroids with very few points move next to those with the most."""
     random = np.random.default_rng(seed)
     centroids = points[random.permutation(len(points))[:lists]].copy()
     for _ in range(rounds):
@@ -98,7 +113,9 @@ def fit_centroids(vectors: DataFrame, lists: int, sample: int, rounds: int = 12,
     return CentroidGraph.build(centroids)
 
 
-def _file(vectors: DataFrame, graph: CentroidGraph, most: int, ratio: float, filled: np.ndarray, least: int) -> DataFrame:
+def _file(
+    vectors: DataFrame, graph: CentroidGraph, length: float, asks: bool, most: int, ratio: float, filled: np.ndarray, least: int
+) -> DataFrame:
     """One row for each vector and centroid at most ``ratio`` times as far as its nearest one.
 
     Farther ones follow until the lists together hold ``least`` rows; ``filled`` has the rows of each.
@@ -109,7 +126,7 @@ def _file(vectors: DataFrame, graph: CentroidGraph, most: int, ratio: float, fil
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                lists, distances = shared.value.nearest(np.stack(part["vector"].to_numpy(zero_copy_only=False)), most)
+                lists, distances = shared.value.nearest(lift(_stacked(part), length, asks), most)
                 before = filled[lists].cumsum(axis=1) - filled[lists]
                 row, place = np.nonzero((distances <= ratio * distances[:, :1] + 1e-12) | (before < least))
                 columns = [pa.array(lists[row, place]), *(part[c].take(pa.array(row)) for c in ("vec_id", "vector"))]
@@ -118,6 +135,57 @@ def _file(vectors: DataFrame, graph: CentroidGraph, most: int, ratio: float, fil
     return vectors.mapInArrow(run, "list long, vec_id long, vector array<double>")
 
 
+def _stacked(part: pa.RecordBatch) -> np.ndarray:
+    return np.stack(part["vector"].to_numpy(zero_copy_only=False))
+
+
+def exact_neighbours(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, count: int) -> DataFrame:
+    """Compare a block of queries with all vectors: query_id, rank, vec_id and score of the ``count`` nearest.
+
+    ``vectors`` is what ``usable`` returns. The block goes to every task, so keep it to some thousand rows.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, queries))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search, (query_ids, block) = _search(count), shared.value
+        for batch in batches:
+            if batch.num_rows:
+                points = np.concatenate([_stacked(batch), block])
+                columns = [np.append(batch["vec_id"].to_numpy(), query_ids), np.arange(len(points)) >= batch.num_rows]
+                cell = pa.table([*map(pa.array, columns), pa.array(list(points))], ["vec_id", "asks", "vector"])
+                yield from search(cell).to_batches()
+
+    return _ranked(vectors.mapInArrow(run, "query_id long, vec_id long, score double"), count)
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def _needed_reach(
+    filed: DataFrame, vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, graph: CentroidGraph, length: float, count: int, recall: float
+) -> tuple[float, int]:
+    """How much farther than the nearest centroid a query must look, and at how many lists at most.
+
+    With that, the sampled queries find a share of ``recall`` of their true neighbours.
+    """
+    if not len(ids):
+        return 1.0, 1
+    lifted = lift(queries, length, True)
+    away = np.sqrt(np.stack([((graph.centroids - q) ** 2).sum(axis=1) for q in lifted]))
+    ratios = away / np.maximum(away.min(axis=1, keepdims=True), 1e-12)
+    row = {query_id: i for i, query_id in enumerate(ids.tolist())}
+    nearest: dict[tuple[int, int], float] = {}
+    true = exact_neighbours(vectors, ids, queries, count).select("query_id", "vec_id")
+    for found in filed.select("vec_id", "list").join(F.broadcast(true), "vec_id").collect():  # some lists for each of them
+        pair = found["query_id"], found["vec_id"]
+        nearest[pair] = min(nearest.get(pair, np.inf), ratios[row[pair[0]], found["list"]])
+    reach = float(np.quantile(list(nearest.values()) or [1.0], recall, method="higher")) * (1 + 1e-9)
+    return reach, int(min(len(graph.centroids), 2 * (ratios <= reach).sum(axis=1).max()))
+
+
 def _search(count: int) -> Callable[[pa.Table], pa.Table]:
     """Compare the queries of a cell with its vectors, by inner product in double precision."""
 
@@ -150,36 +218,40 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     count: int = 20,
-    lists: int = 64,
+    recall: float = 0.98,
     sample: int = 20_000,
     copies: int = 4,
     border: float = 1.05,
-    probes: int = 64,
-    reach: float = 1.25,
+    trials: int = 256,
 ) -> DataFrame:
     """Find for each query the ``count`` vectors with the largest inner product.
 
     Both inputs have vec_id and embedding (array of numbers, all of one length). Returns query_id,
     rank (from 1), vec_id and score; ties go to the smaller vec_id. A vector never finds itself,
-    that is, its own vec_id. Vectors that are null, zero or hold null or non-finite components take
-    no part. Rows that repeat a vec_id count once. Other columns are not read.
-
-    The index is fitted on ``sample`` vectors and holds all. A vector is filed in up to ``copies``
-    lists whose centroids are at most ``border`` times as far as the nearest; a query reads up to
-    ``probes`` lists, at most ``reach`` times as far, or farther ones if those hold too few vectors. Nearness to centroids is Euclidean, which
-    agrees with the inner product for vectors of equal length. More lists make narrower searches;
-    vectors that hardly cluster need most lists read to be found.
+    that is, its own vec_id. Rows without a vec_id take no part, nor do vectors that are null, zero or
+    hold null or non-finite components. Rows that repeat a vec_id count once. Other columns are not read.
+
+    The index is fitted on ``sample`` vectors and holds all, in more lists the more there are. A vector is
+    filed in up to ``copies`` lists whose centroids are at most ``border`` times as far as the nearest.
+    About ``trials`` queries are compared with all vectors; how far the others look is set so that these
+    find a share of ``recall`` of their neighbours. Vectors that hardly cluster need most lists read.
+    With a ``recall`` of 1 and as many ``trials`` as queries, none of their neighbours is missed.
     """
-    vectors, queries = (
-        usable(x.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))) for x in (vectors, queries)
-    )
-    graph = fit_centroids(vectors, lists, sample)
+    vectors, queries = keep(usable(vectors), "vectors"), keep(usable(queries), "asked")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    total, longest = vectors.agg(F.count("*"), F.coalesce(F.max(squares), F.lit(1.0))).first()
+    length = math.sqrt(longest)
+    points = _sample(vectors, sample, total)[1]
+    lists = max(1, min(round(math.sqrt(total)), len(points) // 16))
+    graph = fit_centroids(lift(points, length, False) if len(points) else np.zeros((1, 2)), lists)
     filled = np.zeros(len(graph.centroids), np.int64)
-    filed = keep(_file(vectors, graph, copies, border, filled, 0).withColumn("asks", F.lit(False)), "postings")
-    for row in filed.groupBy("list").agg(F.count_distinct("vec_id").alias("size")).collect():
-        filled[row["list"]] = row["size"]
+    filed = keep(_file(vectors, graph, length, False, copies, border, filled, 0).withColumn("asks", F.lit(False)), "postings")
+    for row in filed.groupBy("list").count().collect():
+        filled[row["list"]] = row["count"]
+    tried = _sample(queries, trials, queries.count())
+    reach, probes = _needed_reach(filed, vectors, *tried, graph, length, count, recall)
     enough = (count + 1) * copies  # rows that hold count vectors besides the query, if each has all its copies
-    asked = keep(_file(queries, graph, probes, reach, filled, enough).withColumn("asks", F.lit(True)), "queries")
+    asked = keep(_file(queries, graph, length, True, probes, reach, filled, enough).withColumn("asks", F.lit(True)), "queries")
     rows = filed.union(asked)
     sizes = rows.groupBy("list").agg(
         F.ceil(F.count_if(~F.col("asks")) / VECTORS).alias("shelves"), F.ceil(F.count_if("asks") / QUERIES).alias("desks")
@@ -199,7 +271,4 @@ def nearest_neighbours(
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
-    )
+    return _ranked(found, count)

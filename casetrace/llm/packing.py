@@ -13,8 +13,8 @@ documents of each length. The plan follows the linear grouping scheme:
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
@@ -24,6 +24,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from casetrace.llm.tables import keep, map_rows
 
@@ -39,11 +40,32 @@ SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+
 Placement = tuple[int, int, int, int, int, int]
 
 
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from a file with one token (base64) and its rank in each line."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+#: White space that is too long for the fast tokenizer, which keeps a note of each character of it.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
+
+
+def load_tokenizer(path: str) -> Callable[[str], np.ndarray]:
+    """Encode texts as the byte-level BPE tokenizer in a file of the ``tokenizers`` library does.
+
+    Its vocabulary goes to a library that finds the same ids in a third of the time. Texts that hold a
+    very long run of white space are left to the original.
+    """
+    original = Tokenizer.from_file(path)
+    # the file writes bytes as characters: visible ones as they are, the others in order from 256 on
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {token.content: i for i, token in original.get_added_tokens_decoder().items()}
+    vocabulary = original.get_vocab(with_added_tokens=False).items()
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary if token not in special}
+    fast = tiktoken.Encoding("same", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        if _LONG_SPACE.search(text):
+            return np.array(original.encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_token: int = 0) -> DataFrame:
@@ -57,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_token:
         encode = load_tokenizer(tokenizer_path)
 
         def row(doc_id: int, text: str | None) -> tuple:
-            ids = np.append(encode.encode_to_numpy(text or "", disallowed_special=()), end_token).astype("<u4")
+            ids = np.append(encode(text or ""), end_token).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             return doc_id, [
                 {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes())}
@@ -225,5 +247,5 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_token:
 
 
 def default_tokenizer() -> str:
-    """The byte-level BPE ranks in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The byte-level BPE tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

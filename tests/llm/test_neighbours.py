@@ -1,6 +1,9 @@
 import numpy as np
+import pytest
 
 from casetrace.llm.neighbours import nearest_neighbours
+from casetrace.llm.queries import nearest_vectors
+from tests.helpers import data_dir
 
 SCHEMA = "vec_id long, embedding array<float>, score string, list string"
 
@@ -34,3 +37,37 @@ def test_few_or_no_vectors(spark):
     found = nearest_neighbours(few, few.where("vec_id = 0")).collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found] == [(0, 1, 1, 0.0)]
     assert nearest_neighbours(few.limit(0), few.limit(0)).count() == 0
+
+
+def recall(found, ids, vectors, queries, count=20):
+    """The share of true neighbours found; any of several equally near ones will do."""
+    hits = total = 0
+    scores_of = {}
+    for row in found:
+        scores_of.setdefault(row.query_id, []).append(row.score)
+    for query in queries:
+        scores = vectors[ids != ids[query]] @ vectors[query]
+        least = np.sort(scores)[-count:][0]
+        hits += sum(s >= least - 1e-9 * max(1, abs(least)) for s in scores_of[ids[query]])
+        total += min(count, len(scores))
+    return hits / total
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "odd"])
+def test_recall_on_tables(spark, dataset):
+    rows = spark.read.parquet(f"{data_dir(dataset)}/embeddings.parquet").collect()
+    rows = [r for r in rows if r.embedding and any(r.embedding) and all(x is not None and np.isfinite(x) for x in r.embedding)]
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], np.float64)
+    found = nearest_vectors(spark, data_dir(dataset)).collect()
+    assert recall(found, ids, vectors, np.flatnonzero(ids % 20 == 0)) >= 0.95
+
+
+def test_recall_with_vectors_of_varying_length(spark):
+    made = np.random.default_rng(11)
+    centres = made.normal(size=(60, 12))
+    vectors = (centres[made.integers(0, 60, 6000)] + made.normal(size=(6000, 12)) * 0.3) * made.lognormal(0, 0.5, (6000, 1))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, vectors[7].tolist())] * 60 + [(None, vectors[7].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect()
+    assert all(len({r.vec_id for r in found if r.query_id == q}) == 20 for q in (0, 20, 40))
+    assert recall(found, np.arange(6000), vectors, range(0, 6000, 20)) >= 0.95

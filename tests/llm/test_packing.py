@@ -10,17 +10,16 @@ from casetrace.llm.packing import default_tokenizer, load_tokenizer, pack, plan_
 
 
 def tokenizer():
-    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    return other
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def test_tokens_match_another_implementation():
+def test_tokens_match_the_original_tokenizer():
     made, mine, other = random.Random(7), load_tokenizer(default_tokenizer()), tokenizer()
-    parts = ["a", "B", " ", "  ", "\n", "\t", "'s", "'LL", "é", "²", "中", "̀", "-", " ", "<|endoftext|>", "\x00", "\x1c"]
-    for _ in range(5000):
-        text = "".join(made.choices(parts, k=made.randint(0, 14)))
-        assert mine.encode(text, disallowed_special=()) == other.encode(text, add_special_tokens=False).ids, repr(text)
+    parts = ["a", "B", " ", "  ", "\n", "\t", "'s", "'LL", "é", "²", "中", "̀", "-", " ", "<|endoftext|>", "<|endof", "\x00", "\x1c"]
+    texts = ["".join(made.choices(parts, k=made.randint(0, 14))) for _ in range(5000)]
+    texts += ["a" + " " * 99_999 + "b", "a" + " " * 3_000_000 + "b <|endoftext|>", "\n" * 1_200_000]
+    for text in texts:
+        assert mine(text).tolist() == other.encode(text, add_special_tokens=False).ids, repr(text[:50])
 
 
 def test_plans_place_every_length_and_waste_little():
