@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrace.llm.tables import keep, map_rows
+from casetrace.llm.tables import keep, map_rows, temporary_tables, tidy_shuffles
 
 #: Bytes between equal hashes at least, bytes of a chunk at most, and bytes that the hash of a place sees.
 SMALLEST, LARGEST, SEEN = 16, 64, 32
@@ -137,16 +137,21 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     doc_id. Rows with the same doc_id count as one document. Other columns are not read.
     """
     docs = docs.where("doc_id is not null").selectExpr("doc_id", "cast(text as binary) as text")
-    chunks = keep(chunk_texts(docs), "chunks")
     holders = (F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    copies = chunks.groupBy("digest").agg(*holders).where("last > first_doc_id").select("digest")
-    copied = chunks.join(keep(copies, "copies"), "digest")  # plain tables, so that the join can split a very common chunk
-    runs = keep(find_word_runs(docs, copied, least_words), "runs")
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    copies = runs.groupBy("digest").agg(first, F.max("doc_id").alias("last")).where("last > first.doc_id")
-    copies = keep(copies.selectExpr("digest", "first.doc_id as first_doc_id", "first.start as first_start"), "copies")
-    is_first = (F.col("first_doc_id") == F.col("doc_id")) & (F.col("first_start") == F.col("start"))
-    shared = runs.join(copies, "digest").select("doc_id", "word", "start", "end", "first_doc_id", is_first.alias("is_first"))
+    with tidy_shuffles(docs.sparkSession), temporary_tables(docs.sparkSession) as keep_for_now:
+        with temporary_tables(docs.sparkSession) as keep_briefly:
+            chunks = keep_briefly(chunk_texts(docs), "chunks")
+            copies = chunks.groupBy("digest").agg(*holders).where("last > first_doc_id").select("digest")
+            # plain tables, so that the join can split a very common chunk
+            copied = chunks.join(keep_briefly(copies, "copies"), "digest").select("doc_id", "start", "end")
+            copied = keep_for_now(copied, "copied")
+        runs = keep_for_now(find_word_runs(docs, copied, least_words), "runs")
+        first = F.min(F.struct("doc_id", "start")).alias("first")
+        copies = runs.groupBy("digest").agg(first, F.max("doc_id").alias("last")).where("last > first.doc_id")
+        copies = keep_for_now(copies.selectExpr("digest", "first.doc_id as first_doc_id", "first.start as first_start"), "copies")
+        is_first = (F.col("first_doc_id") == F.col("doc_id")) & (F.col("first_start") == F.col("start"))
+        shared = runs.join(copies, "digest").select("doc_id", "word", "start", "end", "first_doc_id", is_first.alias("is_first"))
+        shared = keep(shared, "shared")
     order = Window.partitionBy("doc_id").orderBy("word", "end")
     begins = F.coalesce(F.lag("word").over(order) + least_words <= F.col("word"), F.lit(True))
     passage = F.sum(begins.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))

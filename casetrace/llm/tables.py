@@ -50,6 +50,21 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
             remove_created(spark, path)
 
 
+@contextmanager
+def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each job's shuffle files go when the job ends, as no later job reads them.
+
+    Otherwise they stay until Java collects the objects they belong to, which may take many jobs.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable[..., tuple]], schema: str) -> DataFrame:
     """Turn each row into one row of ``schema`` with a plain Python function.
 
