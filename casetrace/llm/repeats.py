@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrace.llm.tables import keep, map_rows, temporary_tables, tidy_shuffles
+from casetrace.llm.tables import keep, map_rows, spare_disk, temporary_tables
 
 #: Bytes between equal hashes at least, bytes of a chunk at most, and bytes that the hash of a place sees.
 SMALLEST, LARGEST, SEEN = 16, 64, 32
@@ -138,7 +138,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """
     docs = docs.where("doc_id is not null").selectExpr("doc_id", "cast(text as binary) as text")
     holders = (F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    with tidy_shuffles(docs.sparkSession), temporary_tables(docs.sparkSession) as keep_for_now:
+    with spare_disk(docs.sparkSession), temporary_tables(docs.sparkSession) as keep_for_now:
         with temporary_tables(docs.sparkSession) as keep_briefly:
             chunks = keep_briefly(chunk_texts(docs), "chunks")
             copies = chunks.groupBy("digest").agg(*holders).where("last > first_doc_id").select("digest")

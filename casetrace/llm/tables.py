@@ -51,18 +51,21 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
 
 
 @contextmanager
-def tidy_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, each job's shuffle files go when the job ends, as no later job reads them.
+def spare_disk(spark: SparkSession) -> Iterator[None]:
+    """For jobs with large intermediate tables: within the block, these are packed tightly.
 
-    Otherwise they stay until Java collects the objects they belong to, which may take many jobs.
+    Each job's shuffle files go when it ends, as no later job reads them. Otherwise they stay until Java
+    collects the objects they belong to, which may take many jobs.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.parquet.compression.codec": "zstd"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def map_rows(df: DataFrame, start: Callable[[], Callable[..., tuple]], schema: str) -> DataFrame:
