@@ -218,7 +218,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     count: int = 20,
-    recall: float = 0.98,
+    recall: float = 0.97,
+    lists: int = 64,
     sample: int = 20_000,
     copies: int = 4,
     border: float = 1.05,
@@ -231,10 +232,10 @@ def nearest_neighbours(
     that is, its own vec_id. Rows without a vec_id take no part, nor do vectors that are null, zero or
     hold null or non-finite components. Rows that repeat a vec_id count once. Other columns are not read.
 
-    The index is fitted on ``sample`` vectors and holds all, in more lists the more there are. A vector is
-    filed in up to ``copies`` lists whose centroids are at most ``border`` times as far as the nearest.
+    The index is fitted on ``sample`` vectors and holds all, in ``lists`` lists. A vector is filed in up to ``copies`` lists whose centroids are at most ``border`` times as far as the nearest.
     About ``trials`` queries are compared with all vectors; how far the others look is set so that these
-    find a share of ``recall`` of their neighbours. Vectors that hardly cluster need most lists read.
+    find a share of ``recall`` of their neighbours. More lists make narrower searches where vectors cluster;
+    those that hardly do need most lists read, and then each query is copied to more of them.
     With a ``recall`` of 1 and as many ``trials`` as queries, none of their neighbours is missed.
     """
     vectors, queries = keep(usable(vectors), "vectors"), keep(usable(queries), "asked")
@@ -242,8 +243,8 @@ def nearest_neighbours(
     total, longest = vectors.agg(F.count("*"), F.coalesce(F.max(squares), F.lit(1.0))).first()
     length = math.sqrt(longest)
     points = _sample(vectors, sample, total)[1]
-    lists = max(1, min(round(math.sqrt(total)), len(points) // 16))
-    graph = fit_centroids(lift(points, length, False) if len(points) else np.zeros((1, 2)), lists)
+    few = max(1, min(lists, len(points) // 16))
+    graph = fit_centroids(lift(points, length, False) if len(points) else np.zeros((1, 2)), few)
     filled = np.zeros(len(graph.centroids), np.int64)
     filed = keep(_file(vectors, graph, length, False, copies, border, filled, 0).withColumn("asks", F.lit(False)), "postings")
     for row in filed.groupBy("list").count().collect():
