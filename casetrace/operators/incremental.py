@@ -1,4 +1,4 @@
-"""Merging newly staged records into an existing model without rebuilding it.
+"""Merging newly staged records, or a whole other model, into an existing model without rebuilding it.
 
 Existing rows keep their keys; new rows get keys above the table's current
 maximum, numbered in attribute order. Because links match victims by name
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from casetrace.operators import normalise as N
 from casetrace.operators.keys import assign_keys
-from casetrace.schema import key_of
+from casetrace.schema import FOREIGN_KEYS, MODEL_TABLES, key_of
 from casetrace.session import checkpoint_root
+from casetrace.sources.model import Model
 
 ENTITY_ROWS = {
     "victims": N.victim_rows,
@@ -93,3 +94,56 @@ def new_model_rows(
         fresh = _absent(candidates, model[name], key)
         added[name] = _keyed_after(fresh, model[name], key)
     return added
+
+
+def _merged_keys(rows: DataFrame, merged: DataFrame, key: str) -> DataFrame:
+    """(key, merged_key): the key that each row's value has in the merged table."""
+    values = merged.select(F.col(key).alias("merged_key"), *(F.col(c).alias(f"merged_{c}") for c in merged.columns if c != key))
+    same = [rows[c].eqNullSafe(values[f"merged_{c}"]) for c in rows.columns if c != key]
+    return rows.join(values, same).select(key, "merged_key")
+
+
+def merge_models(held: Model, other: Model) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Every row of two models once; rows that ``held`` has keep their key there, the smallest of several.
+
+    Entities are equal if all their attributes are, links if they also refer to equal entities. NULL equals
+    NULL. Other rows get keys above those of ``held``. Both models need unique keys and valid references.
+    Returns the nine tables, and per table its name and the different rows in ``held``, in ``other``
+    (new_rows), in both, and in the merged table.
+    """
+    checkpoint_root(held.victims.sparkSession)
+    merged: dict[str, DataFrame] = {}
+    counts = []
+    renamed: dict[tuple[int, str], DataFrame] = {}
+    for name in MODEL_TABLES:
+        key = key_of(name)
+        sides = [held.table(name), other.table(name)]
+        columns = sides[0].columns
+        for child, column, parent in FOREIGN_KEYS:
+            if child == name:
+                sides = [
+                    rows.join(renamed[side, parent].withColumnRenamed(key_of(parent), column), column, "left")
+                    .drop(column)
+                    .withColumnRenamed("merged_key", column)
+                    for side, rows in enumerate(sides)
+                ]
+        sides = [rows.select(columns) for rows in sides]
+        both = sides[0].withColumn("is_new", F.lit(False)).union(
+            sides[1].withColumn(key, F.lit(None).cast("long")).withColumn("is_new", F.lit(True))
+        )
+        attributes = [c for c in columns if c != key]
+        values = both.groupBy(attributes).agg(F.min(key).alias(key), F.bool_or("is_new").alias("is_new")).checkpoint()
+        known = F.col(key).isNotNull()
+        fresh = _keyed_after(values.where(~known).select(attributes), sides[0], key)
+        merged[name] = values.where(known).select(columns).union(fresh)
+        for side, rows in enumerate(sides):
+            renamed[side, name] = _merged_keys(rows, merged[name], key)
+        counts.append(
+            values.agg(
+                F.count_if(known).alias("snapshot_rows"),
+                F.count_if("is_new").alias("new_rows"),
+                F.count_if(known & F.col("is_new")).alias("shared_rows"),
+                F.count(F.lit(1)).alias("merged_rows"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    return merged, reduce(DataFrame.union, counts)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrace.functions import parse_case_date
@@ -85,8 +85,8 @@ def location_movements(visits: DataFrame) -> DataFrame:
     )
 
 
-def _join_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join periods of equal ``keys`` that share an instant; sums their applications."""
+def _join_periods(periods: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Join periods of equal ``keys`` that share an instant; ``totals`` are computed over the joined ones."""
     earlier = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     apart = F.col("started_at") > F.max("ended_at").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     course = F.count_if("apart").over(earlier.rowsBetween(Window.unboundedPreceding, 0))
@@ -94,7 +94,7 @@ def _join_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
         periods.withColumn("apart", apart)
         .withColumn("course", course)
         .groupBy(*keys, "course")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("applications").alias("applications"))
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *totals)
         .drop("course")
     )
 
@@ -114,8 +114,9 @@ def treatment_courses(applications: DataFrame, treatments: DataFrame) -> DataFra
         .select("victim_id", "treatment_name", "started_at", "ended_at", F.lit(1).cast("long").alias("applications"))
     )
     keys = ["victim_id", "treatment_name"]
-    daily = _join_periods(periods.withColumn("day", F.to_date("started_at")), [*keys, "day"])
-    return _join_periods(daily.drop("day"), keys)
+    applied = F.sum("applications").alias("applications")
+    daily = _join_periods(periods.withColumn("day", F.to_date("started_at")), [*keys, "day"], applied)
+    return _join_periods(daily.drop("day"), keys, applied)
 
 
 def _days(periods: DataFrame) -> DataFrame:
@@ -184,3 +185,62 @@ def overlap_exposure(visits: DataFrame, victims: DataFrame, locations: DataFrame
         .join(locations.select("location_id", "location_address").distinct(), "location_id", "left")
         .select("location_id", "location_address", F.col("day").alias("exposure_day"), "source_victims", "exposed_victims")
     )
+
+
+def stays_by_day(visits: DataFrame) -> DataFrame:
+    """(location_id, day, victim_id, started_at, ended_at): visits cut at midnight, which counts for both days.
+
+    Visits with a null key or time, or that end before they begin, are left out. Copies count once.
+    """
+    visits = (
+        visits.select("location_id", "victim_id", "arrived_at", "departed_at")
+        .dropna()
+        .where("departed_at >= arrived_at")
+        .distinct()
+    )
+    next_midnight = F.col("day").cast("timestamp_ntz") + F.expr("interval 1 day")
+    return _days(visits).select(
+        "location_id", "day", "victim_id",
+        F.col("begins").alias("started_at"), F.least("departed_at", next_midnight).alias("ended_at"),
+    )
+
+
+def daily_gatherings(stays: DataFrame, at_least: int) -> DataFrame:
+    """The longest periods of a day with ``at_least`` victims at a location, from ``stays_by_day``.
+
+    Returns location_id, day, started_at, ended_at and peak_victims. Arrivals and departures are counted
+    for each moment before the moments are put in order, so a crowded day has as many rows to order as it
+    has different moments, however many people came.
+    """
+    place = ["location_id", "day"]
+    stays = _join_periods(stays, [*place, "victim_id"])
+    none, one = F.lit(0), F.lit(1)
+    moments = (
+        stays.select(*place, F.col("started_at").alias("at"), one.alias("came"), none.alias("went"))
+        .union(stays.select(*place, "ended_at", none, one))
+        .groupBy(*place, "at")
+        .agg(F.sum("came").alias("came"), F.sum("went").alias("went"))
+    )
+    in_order = Window.partitionBy(*place).orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # those who leave at a moment are still there at that moment, and gone until the next one
+    moments = moments.withColumn("stayed", F.sum(F.col("came") - F.col("went")).over(so_far))
+    moments = moments.withColumn("present", F.col("stayed") + F.col("went"))
+    begins = (F.col("present") >= at_least) & (F.lag("stayed", 1, 0).over(in_order) < at_least)
+    return (
+        moments.withColumn("begins", begins)
+        .withColumn("gathering", F.count_if("begins").over(so_far))
+        .where(F.col("present") >= at_least)
+        .groupBy(*place, "gathering")
+        .agg(F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.max("present").alias("peak_victims"))
+        .drop("gathering")
+    )
+
+
+def whole_gatherings(daily: DataFrame) -> DataFrame:
+    """Join ``daily_gatherings`` that go on past midnight; only those are put in order for their location."""
+    midnight = F.col("day").cast("timestamp_ntz")
+    goes_on = (F.col("started_at") == midnight) | (F.col("ended_at") == midnight + F.expr("interval 1 day"))
+    columns = ["location_id", "started_at", "ended_at", "peak_victims"]
+    joined = _join_periods(daily.where(goes_on), ["location_id"], F.max("peak_victims").alias("peak_victims"))
+    return daily.where(~goes_on).select(columns).union(joined.select(columns))

@@ -7,14 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrace.operators.incremental import new_model_rows
+from casetrace.operators.incremental import merge_models, new_model_rows
 from casetrace.plans import reports as report_jobs
 from casetrace.plans.loading import case_lines_at, write_staging
+from casetrace.plans import model_build
 from casetrace.plans.model_build import model_row_counts, write_case_model
-from casetrace.schema import ENTITY_TABLES, LINK_TABLES, MODEL_SCHEMAS, MODEL_TABLES
+from casetrace.plans.quality import enforce_valid_model, write_clean_snapshot
+from casetrace.schema import ENTITY_TABLES, FOREIGN_KEYS, LINK_TABLES, MODEL_SCHEMAS, MODEL_TABLES, key_of
 from casetrace.session import fresh_folder
 from casetrace.sources.case_files import file_name_date
-from casetrace.sources.model import WrittenModel, model_parts, new_part, read_model, read_table, table_path
+from casetrace.sources.model import Model, WrittenModel, model_parts, new_part, read_model, read_table, table_path
 from casetrace.sources.storage import COMPLETE_MARKER, mark_complete, path_exists, remove_created
 
 # Reports that can be delivered by name; each takes (spark, model folder).
@@ -85,6 +87,40 @@ def append_case_files_to_model(spark: SparkSession, folder: str, cutoff: str = "
     return append_case_records(spark, new_staged, old_staged, f"{work}/model")
 
 
+def write_merged_model(held: Model, other: Model, target: str) -> DataFrame:
+    """Merge two models into ``target``, which holds none yet; keys of ``held`` stay as they are.
+
+    The merged model is checked like a new one before it is marked complete. If anything fails, what was
+    written is removed. Returns table_name, snapshot_rows (those of ``held``), new_rows (those of
+    ``other``), shared_rows and merged_rows, each counting different rows.
+    """
+    spark = held.victims.sparkSession
+    present = [t for t in MODEL_TABLES if path_exists(spark, table_path(target, t))]
+    if present:
+        raise model_build.ModelExistsError(f"model tables already exist in {target}: {present}")
+    written = WrittenModel(target)
+    try:
+        merged, counts = merge_models(held, other)
+        for name in MODEL_TABLES:
+            merged[name].write.mode("errorifexists").parquet(written.note(table_path(target, name)))
+        enforce_valid_model(read_model(spark, target), written.note(f"{target}/_validation.parquet"))
+        mark_complete(spark, target)
+    except BaseException:
+        for path in written.paths:
+            remove_created(spark, path)
+        raise
+    return counts
+
+
+def merge_case_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the cleaned model in ``folder`` with the one built from its case files, without duplicates."""
+    work = fresh_folder(spark, "merge")
+    write_clean_snapshot(read_model(spark, folder), f"{work}/snapshot")
+    load = write_staging(case_lines_at(spark, folder), f"{work}/load")
+    write_case_model(spark.read.parquet(load.staging), f"{work}/new")
+    return write_merged_model(read_model(spark, f"{work}/snapshot"), read_model(spark, f"{work}/new"), f"{work}/model")
+
+
 def rebuild_case_model(staged: DataFrame, target: str) -> DataFrame:
     """Bring ``target`` to a complete model after an interrupted build.
 
@@ -158,3 +194,35 @@ def case_files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
         rows = export_report(job(spark, model_folder), path).count()
         delivered.append((name, rows, path))
     return spark.createDataFrame(delivered, "report string, rows bigint, path string")
+
+
+# --- the merge as SQL (DuckDB): rows compared by their own attributes and those they refer to --
+
+
+def _values_sql(prefix: str, table: str) -> str:
+    links = [(column, parent) for child, column, parent in FOREIGN_KEYS if child == table]
+    references = {column for column, _ in links}
+    values = [f"t.{c}" for c in MODEL_SCHEMAS[table].fieldNames()[1:] if c not in references]
+    joins, kept = "", f"t.{key_of(table)} IS NOT NULL"
+    for column, parent in links:
+        key = key_of(parent)
+        values += [f"{parent}.{key} IS NULL", *(f"{parent}.{c}" for c in MODEL_SCHEMAS[parent].fieldNames()[1:])]
+        joins += f" LEFT JOIN {prefix}{parent} {parent} ON {parent}.{key} = t.{column}"
+        kept += f" AND (t.{column} IS NULL OR {parent}.{key} IS NOT NULL)"
+    return f"SELECT DISTINCT {', '.join(values)} FROM {prefix}{table} t{joins} WHERE {kept}"
+
+
+def _merge_sql(table: str) -> str:
+    old, new = _values_sql("", table), _values_sql("new_", table)
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM ({old})) AS snapshot_rows, "
+        f"(SELECT count(*) FROM ({new})) AS new_rows, (SELECT count(*) FROM ({old} INTERSECT {new})) AS shared_rows, "
+        f"(SELECT count(*) FROM ({old} UNION {new})) AS merged_rows"
+    )
+
+
+MERGE_CASE_MODELS_SQL = (
+    "WITH "
+    + ", ".join(f"new_{t} AS MATERIALIZED ({getattr(model_build, f'BUILD_{t.upper()}_SQL')})" for t in MODEL_TABLES)
+    + " UNION ALL ".join(_merge_sql(t) for t in MODEL_TABLES)
+)
