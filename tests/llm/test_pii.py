@@ -38,6 +38,10 @@ def test_strict_spans_match_the_patterns():
         assert strict_spans(text) == plain_spans(text), text
 
 
+def test_long_runs_of_digits_are_read_once():
+    assert strict_spans("7" * 2_000_000 + " 10.1.2.3") == [(2_000_001, 1, 2_000_009)]
+
+
 def found_in(docs):
     proposed = propose_spans(docs)
     chances = train_span_classifier(proposed)
