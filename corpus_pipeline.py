@@ -21,10 +21,14 @@ def _with_ids(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that are written in a language: null texts and those without a letter go."""
+    """Keep the documents that are written in a language, and note in ``lang`` which one it is.
+
+    Null texts and those without a letter go. Repeated rows are treated alike. If no document names its
+    language, as in an empty table, there is nothing to learn from and ``lang`` stays as it is.
+    """
     model = language.learn_languages(docs)
-    found = language.identify(F.col("text"), model)["lang_pred"]
-    return docs.where(found != language.UNDETERMINED) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.withColumn("lang", language.identify(F.col("text"), model)["lang_pred"]) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
-import corpus_pipeline
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from casetrace.llm.tables import keep
 
 
@@ -13,6 +14,15 @@ def test_stages_keep_documents_whole(spark, odd_documents, no_documents, tmp_pat
         assert packed.count() >= docs.count()
 
 
+def test_languages_are_corrected(spark, documents_of):
+    """The texts are made up; one has no language and one the wrong one."""
+    english, spanish = "the mill by the old river is where we play", "el molino del viejo pueblo es donde jugamos"
+    docs = documents_of([english, spanish] * 20).withColumn("lang", F.when(F.col("text") == english, "en").otherwise("es"))
+    wrong = F.when(F.col("doc_id") == 0, None).when(F.col("doc_id") == 1, "en").otherwise(F.col("lang"))
+    found = corpus_pipeline.identify_language(spark, docs.withColumn("lang", wrong), "")
+    assert found.where(F.col("lang") == F.when(F.col("text") == english, "en").otherwise("es")).count() == 40
+
+
 def test_whole_run(spark, odd_documents, tmp_path):
     """Both documents with the same words are made up; only one may stay."""
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
