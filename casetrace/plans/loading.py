@@ -155,7 +155,11 @@ def write_staging(case_lines: DataFrame, target: str, max_rejects: int = MAX_REJ
 
 def load_text_case_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-load the text files in ``folder`` into a fresh staging folder and return the staged rows."""
-    result = write_staging(read_delimited_files(spark, folder), fresh_folder(spark, "load"))
+    copy = fresh_folder(spark, "lines")
+    try:
+        result = write_staging(read_delimited_files(spark, folder, copy), fresh_folder(spark, "load"))
+    finally:
+        remove_created(spark, copy)
     return spark.read.parquet(result.staging)
 
 

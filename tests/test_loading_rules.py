@@ -156,3 +156,18 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
             spark.conf.set(key, value)
     assert len(rows) == 3000 and {r.file_name for r in rows} == {name}
     assert all(r.line.split(";")[0] == str(r.line_no) for r in rows)
+
+
+def test_numbering_lines_shuffles_no_text(spark, tmp_path, monkeypatch):
+    from casetrace.sources import case_files
+
+    for name in ("a", "b"):
+        (tmp_path / name).write_text("1\n2\n3\n")
+    lines = case_files.read_delimited_files(spark, str(tmp_path))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    # with too many splits to send, an ordinary join gives the same numbers
+    monkeypatch.setattr(case_files, "MOST_SPLITS_SENT", 0)
+    joined = case_files.read_delimited_files(spark, str(tmp_path))
+    expected = [(name, i, str(i)) for name in ("a", "b") for i in (1, 2, 3)]
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, joined.collect())) == expected
