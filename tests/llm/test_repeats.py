@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 
 from casetrace.llm.repeats import cut_points, repeated_passages
 
@@ -43,6 +44,24 @@ def test_short_passages_are_found_from_end_to_end(documents_of):
         assert found[i].words == 30
 
 
+def test_passages_cover_exactly_the_shared_word_runs(documents_of):
+    made = random.Random(3)
+    pool = [prose(f"pool {i}", made.randint(45, 90)) for i in range(12)]
+    texts = []
+    for i in range(80):
+        parts = [prose(f"own {i} {j}", made.randint(1, 40)) for j in range(3)]
+        texts.append(" ".join(x for part in parts for x in (part, made.choice(pool))))
+    runs = [{tuple(w[i : i + 20]) for i in range(len(w) - 19)} for w in map(str.split, texts)]
+    holders = Counter(run for document in runs for run in document)
+    found = defaultdict(set)
+    for r in repeated_passages(documents_of(texts)).collect():
+        words = texts[r.doc_id].encode()[r.start : r.end].decode().split()
+        assert len(words) == r.words
+        found[r.doc_id] |= {tuple(words[i : i + 20]) for i in range(len(words) - 19)}
+    for i, document in enumerate(runs):
+        assert found[i] == {run for run in document if holders[run] > 1}
+
+
 def test_one_word_over_and_over_is_found_wherever_it_begins(documents_of):
     texts = [f"{prose(i, 30 + i)} {'wolan ' * (60 + i)}{prose(-i, 30)}" for i in range(1, 9)]  # made-up junk
     assert {r.doc_id for r in repeated_passages(documents_of(texts)).collect()} == set(range(8))
