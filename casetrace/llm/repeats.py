@@ -111,7 +111,10 @@ def word_runs(text: bytes, copied: list[tuple[int, int]], count: int) -> list[tu
 
 
 def find_word_runs(docs: DataFrame, copied: DataFrame, count: int) -> DataFrame:
-    """The ``word_runs`` of each document near its chunks in ``copied`` (doc_id, start, end)."""
+    """The ``word_runs`` of each document near its chunks in ``copied`` (doc_id, start, end).
+
+    Ends become lengths, which take less room in tables and shuffles.
+    """
 
     def start() -> Callable[..., tuple]:
         return lambda doc_id, text, chunks: (doc_id, word_runs(text, [(c["start"], c["end"]) for c in chunks], count))
@@ -119,7 +122,7 @@ def find_word_runs(docs: DataFrame, copied: DataFrame, count: int) -> DataFrame:
     chunks = copied.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("chunks"))
     texts = docs.where("text is not null").join(chunks, "doc_id").select("doc_id", "text", "chunks")
     rows = map_rows(texts, start, "doc_id long, runs array<struct<word: int, start: int, end: int, digest: long>>")
-    return rows.selectExpr("doc_id", "inline(runs)")
+    return rows.selectExpr("doc_id", "inline(runs)").selectExpr("doc_id", "word", "start", "end - start as length", "digest")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -139,20 +142,21 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     docs = docs.where("doc_id is not null").selectExpr("doc_id", "cast(text as binary) as text")
     holders = (F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     with spare_disk(docs.sparkSession), temporary_tables(docs.sparkSession) as keep_for_now:
-        with temporary_tables(docs.sparkSession) as keep_briefly:
-            chunks = keep_briefly(chunk_texts(docs), "chunks")
-            copies = chunks.groupBy("digest").agg(*holders).where("last > first_doc_id").select("digest")
-            # plain tables, so that the join can split a very common chunk
-            copied = chunks.join(keep_briefly(copies, "copies"), "digest").select("doc_id", "start", "end")
-            copied = keep_for_now(copied, "copied")
-        runs = keep_for_now(find_word_runs(docs, copied, least_words), "runs")
+        with temporary_tables(docs.sparkSession) as keep_copied:
+            with temporary_tables(docs.sparkSession) as keep_briefly:
+                chunks = keep_briefly(chunk_texts(docs), "chunks")
+                copies = chunks.groupBy("digest").agg(*holders).where("last > first_doc_id").select("digest")
+                # plain tables, so that the join can split a very common chunk
+                copied = chunks.join(keep_briefly(copies, "copies"), "digest").select("doc_id", "start", "end")
+                copied = keep_copied(copied, "copied")
+            runs = keep_for_now(find_word_runs(docs, copied, least_words), "runs")
         first = F.min(F.struct("doc_id", "start")).alias("first")
         copies = runs.groupBy("digest").agg(first, F.max("doc_id").alias("last")).where("last > first.doc_id")
         copies = keep_for_now(copies.selectExpr("digest", "first.doc_id as first_doc_id", "first.start as first_start"), "copies")
         is_first = (F.col("first_doc_id") == F.col("doc_id")) & (F.col("first_start") == F.col("start"))
-        shared = runs.join(copies, "digest").select("doc_id", "word", "start", "end", "first_doc_id", is_first.alias("is_first"))
+        shared = runs.join(copies, "digest").select("doc_id", "word", "start", "length", "first_doc_id", is_first.alias("is_first"))
         shared = keep(shared, "shared")
-    order = Window.partitionBy("doc_id").orderBy("word", "end")
+    order = Window.partitionBy("doc_id").orderBy("word", "length")
     begins = F.coalesce(F.lag("word").over(order) + least_words <= F.col("word"), F.lit(True))
     passage = F.sum(begins.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     return (
@@ -160,7 +164,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         .groupBy("doc_id", "passage")
         .agg(
             F.min("start").alias("start"),
-            F.max("end").alias("end"),
+            F.max(F.col("start") + F.col("length")).alias("end"),
             (F.max("word") - F.min("word") + least_words).cast("long").alias("words"),
             F.min_by("first_doc_id", "start").alias("first_doc_id"),
             F.bool_and("is_first").alias("is_first"),
