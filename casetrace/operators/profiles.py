@@ -202,3 +202,50 @@ def contact_period_anomalies(contacts: DataFrame) -> DataFrame:
         F.count_if(F.col("ended_at") < F.col("started_at")).alias("inverted"),
         F.min(F.when(F.col("ended_at") < F.col("started_at"), F.col("started_at"))).alias("first_inverted_start"),
     ).filter(F.col("inverted") > 0)
+
+
+def admission_totals(victims: DataFrame, admissions: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Admitted victims, and how many of them died, by each mix of hospital name, status and month of suspicion.
+
+    ``grouped_by`` names the columns that a row is for, comma-joined, and is empty for the grand total;
+    the other columns are NULL there. A victim counts once in each row, even if several hospitals of the
+    row admitted them. Admissions without a known victim or hospital don't count; without any, there is no row.
+
+    A victim has one status and one month, so only hospitals overlap. Victims are therefore counted once per
+    hospital and once over all hospitals; the totals then add up these counts instead of repeating the rows.
+    """
+    people = (
+        victims.filter(F.col("victim_id").isNotNull())
+        .dropDuplicates(["victim_id"])
+        .select(
+            "victim_id",
+            "status",
+            F.trunc("first_suspected_at", "month").alias("month"),
+            F.coalesce(is_deceased(), F.lit(False)).cast("long").alias("died"),
+        )
+    )
+    stays = (
+        admissions.select("hospital_id", "victim_id")
+        .join(hospitals.select("hospital_id", "hospital_name"), "hospital_id")
+        .select("hospital_name", "victim_id")
+        .distinct()
+    )
+
+    def totals(people_counted: DataFrame, *hospital: str) -> DataFrame:
+        counts = people_counted.groupBy(*hospital, "status", "month").agg(
+            F.count(F.lit(1)).alias("victims"), F.sum("died").alias("deaths")
+        )
+        columns = [F.col(c) for c in (*hospital, "status", "month")]
+        named = [F.when(F.grouping(c) == 0, F.lit(c)) for c in ("status", "month")]
+        sets = [[*columns[: len(hospital)], *rest] for rest in ([], columns[-2:-1], columns[-1:], columns[-2:])]
+        return counts.groupingSets(sets, *columns).agg(
+            F.concat_ws(",", *map(F.lit, hospital), *named).alias("grouped_by"),
+            F.sum("victims").alias("victims"),
+            F.sum("deaths").alias("deaths"),
+        )
+
+    per_hospital = totals(stays.join(people, "victim_id"), "hospital_name")
+    overall = totals(people.join(stays, "victim_id", "left_semi"))
+    return per_hospital.unionByName(overall, allowMissingColumns=True).select(
+        "grouped_by", "hospital_name", "status", "month", "victims", "deaths"
+    )

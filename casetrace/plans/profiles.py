@@ -70,6 +70,11 @@ def contact_period_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return P.contact_period_anomalies(*_t(spark, folder, "contacts"))
 
 
+def admission_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Admitted victims and deaths by hospital, status and month of suspicion, with all subtotals."""
+    return P.admission_totals(*_t(spark, folder, "victims", "admissions", "hospitals"))
+
+
 def scan_model_table(spark: SparkSession, folder: str, table: str = "victims") -> DataFrame:
     """One model table in full, ordered by its key."""
     return P.scan_table(read_table(spark, folder, table), table)
@@ -182,3 +187,17 @@ GROUP BY contact_type HAVING count(*) FILTER (WHERE ended_at < started_at) > 0
 """
 
 SCAN_MODEL_TABLE_SQL = "SELECT * FROM victims ORDER BY victim_id ASC NULLS LAST"
+
+ADMISSION_TOTALS_SQL = f"""
+WITH admitted AS (
+  SELECT hospital_name, status, date_trunc('month', first_suspected_at)::date AS month, victim_id,
+         coalesce({_DECEASED}, false) AS died
+  FROM admissions JOIN hospitals USING (hospital_id) JOIN victims USING (victim_id)
+)
+SELECT concat_ws(',', CASE WHEN grouping(hospital_name) = 0 THEN 'hospital_name' END,
+                 CASE WHEN grouping(status) = 0 THEN 'status' END,
+                 CASE WHEN grouping(month) = 0 THEN 'month' END) AS grouped_by,
+       hospital_name, status, month, count(DISTINCT victim_id) AS victims,
+       count(DISTINCT victim_id) FILTER (WHERE died) AS deaths
+FROM admitted GROUP BY CUBE (hospital_name, status, month)
+"""

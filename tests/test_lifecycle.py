@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetrace.operators import normalise as N
-from casetrace.plans import lifecycle
+from casetrace.plans import lifecycle, streams
 from casetrace.plans.lifecycle import append_case_records, export_report, rebuild_case_model
 from casetrace.plans.loading import case_lines_at, write_staging
 from casetrace.plans.model_build import ModelExistsError, write_case_model
 from casetrace.plans.reports import deaths_by_hospital
 from casetrace.schema import MODEL_TABLES
 from casetrace.sources.case_files import file_name_date
-from casetrace.sources.model import WrittenModel, read_model, table_path
+from casetrace.sources.model import Model, WrittenModel, read_model, table_path
 from casetrace.sources.storage import path_exists, remove_created
 from tests.helpers import data_dir
 
@@ -223,3 +223,21 @@ def test_whole_flow_drops_staging_and_delivers_reports(spark, tmp_path, monkeypa
     for row in rows:
         report = lifecycle.REPORTS[row.report](spark, str(tmp_path / "model"))
         assert row.rows == report.count() == spark.read.text(row.path).count()
+
+
+def test_streamed_model_equals_a_full_build_after_restarts(spark, staged, tmp_path):
+    """One file per run; the second batch is run again, as if its run had died before noting that it was done."""
+    lines = case_lines_at(spark, data_dir("sf0.001"))
+    incoming, sink, checkpoint = tmp_path / "in" / "case_lines.parquet", str(tmp_path / "sink"), tmp_path / "checkpoint"
+    for name in sorted(r.file_name for r in lines.select("file_name").distinct().collect()):
+        lines.filter(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(str(incoming))
+        counts = streams.stream_case_model(spark, str(tmp_path / "in"), sink, str(checkpoint))
+    (checkpoint / "commits" / "1").unlink()
+    (checkpoint / "commits" / ".1.crc").unlink(missing_ok=True)
+    again = streams.stream_case_model(spark, str(tmp_path / "in"), sink, str(checkpoint))
+    assert sorted(again.collect()) == sorted(counts.collect())
+    model = Model.from_tables(streams.stream_model_tables(spark, sink))
+    write_case_model(staged, str(tmp_path / "full"))
+    assert _values(model) == _values(read_model(spark, str(tmp_path / "full")))
+    for name, table in model.items():
+        assert table.select(table.columns[0]).distinct().count() == table.count(), name
