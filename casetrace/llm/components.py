@@ -23,7 +23,8 @@ def star_components(links: DataFrame) -> DataFrame:
     Each round points the larger neighbours of a node at its smallest neighbour, then the
     smaller ones. Both steps are a grouped minimum and a join, so a node with very many
     links is pre-aggregated and its join can be split. A component of n nodes takes about
-    log(n) rounds. Rounds are written to the shared folder.
+    log(n) rounds. Rounds are written to the shared folder. Their files are small for their number of
+    rows, so the joins are merge joins: broadcast, the rows could fill the driver's memory.
     """
     edges = links.where(F.col("node") != F.col("root")).select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
@@ -34,14 +35,14 @@ def star_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("root", "node"))
         smallest = both.groupBy("node").agg(F.min("root").alias("low"))
         large = (
-            both.join(smallest, "node")
+            both.join(smallest.hint("merge"), "node")
             .where(F.col("root") > F.col("node"))
             .select(F.col("root").alias("node"), F.least("low", "node").alias("root"))
             .distinct()
         )
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
         small = (
-            large.join(lowest, "node")
+            large.join(lowest.hint("merge"), "node")
             .where(F.col("root") != F.col("low"))
             .select(F.col("root").alias("node"), F.col("low").alias("root"))
         )

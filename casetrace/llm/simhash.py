@@ -102,7 +102,8 @@ def _placements(prints: DataFrame) -> DataFrame:
 def _cells(placements: DataFrame) -> DataFrame:
     """Give each anchor's fingerprints to cells of bounded size that together hold every pair."""
     sizes = placements.groupBy("anchor").agg(F.count("*").alias("size"), F.max("home").alias("any_home"))
-    shared = placements.join(sizes.where("size > 1 and any_home").drop("any_home"), "anchor")
+    # "merge": Spark judges a table by the file it comes from and would send these many rows to every machine
+    shared = placements.join(sizes.where("size > 1 and any_home").drop("any_home").hint("merge"), "anchor")
     blocks = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     cells = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda j: F.struct(F.least(own, j), F.greatest(own, j)))
@@ -168,8 +169,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         .sortWithinPartitions("cell", F.desc("home"))
         .mapInArrow(_link_cells(max_distance), "node long, root long")
     )
-    named = groups.join(star_components(links), "node", "left").select(
+    named = groups.join(star_components(links).hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
     named = keep(named, "groups")  # a plain table, so that the join can split a very common fingerprint
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -68,3 +68,13 @@ def test_odd_rows(odd_documents, no_documents):
     assert by_id == {1: 1, 2: 2, 3: 2, 4: 2, 5: 5, 6: 6, 7: 7}
     assert sorted(r.component_id or 0 for r in found if r.doc_id is None) == [0, 2]
     assert near_duplicates(no_documents).count() == 0
+
+
+def test_placements_and_groups_are_not_broadcast(documents_of):
+    """They have a row or more for each document, however small their files are."""
+    docs = documents_of(["one text", "another text"])
+    prints = docs.select("doc_id", F.col("doc_id").alias("node"), F.xxhash64("text").alias("fingerprint"))
+    cells = simhash._cells(simhash._placements(prints))
+    for table in (cells, near_duplicates(docs)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
