@@ -37,3 +37,10 @@ def test_whole_run(spark, odd_documents, tmp_path):
     texts = {r.doc_id: r for r in corpus_pipeline.redact_personal_data(spark, docs, str(tmp_path)).collect()}
     assert texts[20].text == prose.replace("jo@mail.example", "<EMAIL>") and texts[20].n_chars == len(texts[20].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= set(texts)
+
+
+def test_first_documents_are_not_broadcast(spark, documents_of):
+    """Nearly every document is the first of its group, so their ids may not all go to every machine."""
+    docs = documents_of(["one text", "another text"])
+    plan = corpus_pipeline.drop_near_duplicates(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
