@@ -136,3 +136,11 @@ def test_history_of_one_person(spark):
         (day[4], day[5], confirmed, "Muerte"),
         (day[5], None, confirmed, "Recuperado"),
     ]
+
+
+def test_parts_of_names_are_not_broadcast(spark):
+    """Each name has some hundred parts to compare, however small the files are."""
+    row = ["Ana", "Ruiz", "Calle 1", *[None] * (len(FIELD_NAMES) - 3)]
+    staged = spark.createDataFrame([row], ", ".join(f"{c} string" for c in FIELD_NAMES))
+    plan = misspelled_persons(staged)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
