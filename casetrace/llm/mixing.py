@@ -75,6 +75,9 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, repeats: int = REPEATS) ->
     copy, from 0 to 1, ascending. Whole documents are taken, so a source comes within half a
     document of its target.
 
+    The rows come in the order of training, each where its document is first taken; documents that
+    are not taken come last. ``training_order`` lists every copy.
+
     A source is taken from start to end in the order of a hash of doc_id, as often as needed; the
     result depends only on the rows. A null source is a source of its own. Null and empty texts have
     size 0. Repeated rows count each. Sources without a weight have target 0. Other columns of
@@ -125,7 +128,7 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, repeats: int = REPEATS) ->
             F.lit(1.0), (share - phase["due_before"]) / phase["due"]
         )
 
-    return placed.select(
+    mix = placed.select(
         "doc_id",
         "size",
         "source_size",
@@ -133,6 +136,7 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, repeats: int = REPEATS) ->
         (F.size(due) * F.col("size")).cast("long").alias("taken"),
         F.transform(due, moment).alias("positions"),
     )
+    return mix.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def training_order(mix: DataFrame) -> DataFrame:

@@ -46,3 +46,10 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert all(r.taken == 0 for r in found if r.doc_id in (4, 5, 6))
     assert mix_sources(no_documents, schedule).count() == 0
     assert all(r.taken == 0 for r in mix_sources(odd_documents, schedule.limit(0)).collect())
+
+
+def test_documents_come_in_the_order_of_training(spark, documents_of):
+    docs = documents_of(["w " * (i % 7) for i in range(200)], source=["web", "books"] * 100)
+    schedule = spark.createDataFrame([("web", 0.5, 0.0), ("web", 1.0, 1.0), ("books", 0.5, 3.0), ("books", 1.0, 0.0)], SCHEDULE)
+    first = [r.positions[0] if r.positions else 2.0 for r in mix_sources(docs, schedule).collect()]
+    assert first == sorted(first) and first[0] < 0.5 < first[-1]
