@@ -127,3 +127,11 @@ def test_pagerank_rounds_leave_the_edges_in_place(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
     assert plan.count("Exchange hashpartitioning(src") == 1, plan  # the scores
     assert "Bucketed: true" in plan
+
+
+def test_pagerank_takes_few_turns(spark, monkeypatch):
+    """Each turn shuffles as much as the graph is large."""
+    turns, one_turn = [], G.next_scores
+    monkeypatch.setattr(G, "next_scores", lambda *given: turns.append(1) or one_turn(*given))
+    G.contact_pagerank(_contacts(spark, SMALL))
+    assert 0 < len(turns) < 60
