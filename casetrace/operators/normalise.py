@@ -9,7 +9,9 @@ NULL never matches. Each link table is the distinct set of matched rows.
 
 Every job projects and deduplicates the records before joining, so a record
 repeated many times - or a victim holding a large share of all records - is
-joined once per distinct combination rather than once per copy.
+joined once per distinct combination rather than once per copy. The entity
+tables have unique keys, and a key stands for one name, so distinct records
+give distinct links: the many links of namesakes are never compared again.
 """
 
 from __future__ import annotations
@@ -209,7 +211,6 @@ def application_rows(staged: DataFrame, victims: DataFrame, treatments: DataFram
         records.join(treatments.select("treatment_id", "treatment_name"), "treatment_name")
         .join(_victims_by_name(victims), _VICTIM_NAME)
         .select("treatment_id", "victim_id", "started_at", "ended_at", "effectiveness")
-        .distinct()
     )
     return rows
 

@@ -2,7 +2,10 @@
 
 import pytest
 
+from casetrace.operators import incremental
 from casetrace.plans import profiles, quality, reports
+from casetrace.plans.loading import staged_records
+from casetrace.sources.model import read_model
 from tests.helpers import data_dir
 
 JOBS = [
@@ -48,3 +51,12 @@ def test_report_orders(spark):
 def test_deceased_filter_reaches_the_scan(spark):
     plan = reports.deaths_by_hospital(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert "Or(EqualTo(status,Muerte),IsNotNull(died_at))" in plan
+
+
+@pytest.mark.parametrize("name", ["applications"])
+def test_links_of_namesakes_are_not_compared_again(spark, name):
+    """Distinct records give distinct links; a table of them all would fill a task's memory."""
+    rows_of, other = incremental.LINK_ROWS[name]
+    model = read_model(spark, data_dir("sf0.001"))
+    links = rows_of(staged_records(spark, data_dir("sf0.001")), model.victims, model.table(other))
+    assert links._jdf.queryExecution().optimizedPlan().toString().startswith("Project")
