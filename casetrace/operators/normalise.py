@@ -128,7 +128,6 @@ def contact_rows(staged: DataFrame, victims: DataFrame, associates: DataFrame) -
         records.join(people, ["associate_first_name", "associate_last_name"])
         .join(_victims_by_name(victims), _VICTIM_NAME)
         .select("victim_id", "associate_id", "started_at", "ended_at", "met_at", "contact_type")
-        .distinct()
     )
     return rows
 
