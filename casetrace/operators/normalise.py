@@ -152,7 +152,6 @@ def admission_rows(staged: DataFrame, victims: DataFrame, hospitals: DataFrame)
         records.join(hospitals.select("hospital_id", "hospital_name"), "hospital_name")
         .join(_victims_by_name(victims), _VICTIM_NAME)
         .select("hospital_id", "victim_id")
-        .distinct()
     )
     return rows
 
@@ -179,7 +178,6 @@ def visit_rows(staged: DataFrame, victims: DataFrame, locations: DataFrame) -> D
         records.join(locations.select("location_id", "location_address"), "location_address")
         .join(_victims_by_name(victims), _VICTIM_NAME)
         .select("location_id", "victim_id", "arrived_at", "departed_at")
-        .distinct()
     )
     return rows
 

@@ -53,7 +53,7 @@ def test_deceased_filter_reaches_the_scan(spark):
     assert "Or(EqualTo(status,Muerte),IsNotNull(died_at))" in plan
 
 
-@pytest.mark.parametrize("name", ["applications", "contacts"])
+@pytest.mark.parametrize("name", ["applications", "contacts", "admissions", "visits"])
 def test_links_of_namesakes_are_not_compared_again(spark, name):
     """Distinct records give distinct links; a table of them all would fill a task's memory."""
     rows_of, other = incremental.LINK_ROWS[name]
