@@ -56,7 +56,7 @@ def records_naming(staged: DataFrame, entities: DataFrame, table: str) -> DataFr
 def _absent(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Rows of ``rows`` whose attributes (NULL-safe) match no existing row."""
     attrs = rows.columns
-    present = existing.select(*attrs).distinct()
+    present = existing.select(*attrs)
     condition = [rows[c].eqNullSafe(present[c]) for c in attrs]
     return rows.join(present, condition, "left_anti")
 
@@ -88,7 +88,7 @@ def new_model_rows(
             [
                 rows_of(new_staged, merged["victims"], merged[other]),
                 rows_of(records_naming(old_staged, added["victims"], "victims"), added["victims"], merged[other]),
-                rows_of(records_naming(old_staged, added[other], other), merged["victims"], added[other]),
+                rows_of(records_naming(old_staged, added[other], other), model["victims"], added[other]),
             ],
         ).distinct()
         fresh = _absent(candidates, model[name], key)

@@ -60,3 +60,11 @@ def test_links_of_namesakes_are_not_compared_again(spark, name):
     model = read_model(spark, data_dir("sf0.001"))
     links = rows_of(staged_records(spark, data_dir("sf0.001")), model.victims, model.table(other))
     assert links._jdf.queryExecution().optimizedPlan().toString().startswith("Project")
+
+
+def test_existing_rows_are_not_grouped_to_find_new_ones(spark):
+    rows = spark.createDataFrame([(1, None), (2, 3)], "a long, b long")
+    existing = spark.createDataFrame([(7, 1, None), (8, 1, None)], "key long, a long, b long")
+    fresh = incremental._absent(rows, existing, "key")
+    assert "Aggregate" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in fresh.collect()] == [(2, 3)]
