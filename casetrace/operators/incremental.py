@@ -2,10 +2,11 @@
 
 Existing rows keep their keys; new rows get keys above the table's current
 maximum, numbered in attribute order. Because links match victims by name
-only, a new victim row can give old records new links, so the new link rows
-are: new records matched against all entities, plus old records matched
-against only the entities that are new. After the merge every table holds the
-same rows, by value, as a full build over all records.
+only, a new entity can give old records new links. So the new link rows are
+those of new victims, which no existing link can equal, and those of known
+victims that aren't there yet. Both come out distinct, so the many links of
+namesakes are never gathered to drop repeats. After the merge every table holds
+the same rows, by value, as a full build over all records.
 """
 
 from __future__ import annotations
@@ -69,30 +70,37 @@ def _keyed_after(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     return keyed.select((F.col(key) + top).alias(key), *rows.columns).checkpoint(eager=True)
 
 
+def new_link_rows(
+    table: str,
+    new_staged: DataFrame,
+    old_staged: DataFrame,
+    model: dict[str, DataFrame],
+    added: dict[str, DataFrame],
+) -> DataFrame:
+    """The rows, without keys, that a link table gains; ``added`` holds the new entities."""
+    rows_of, other = LINK_ROWS[table]
+    # entity keys must be unique for the rows to come out distinct
+    victims, others = model["victims"].distinct(), model[other].distinct().unionByName(added[other])
+    of_new_victims = new_staged.unionByName(records_naming(old_staged, added["victims"], "victims"))
+    rows = rows_of(of_new_victims, added["victims"], others)
+    if model["victims"].isEmpty():
+        return rows
+    of_known_victims = new_staged.unionByName(records_naming(old_staged, added[other], other))
+    return rows.unionByName(_absent(rows_of(of_known_victims, victims, others), model[table], key_of(table)))
+
+
 def new_model_rows(
     new_staged: DataFrame, old_staged: DataFrame, model: dict[str, DataFrame]
 ) -> dict[str, DataFrame]:
     """The rows each of the nine tables gains when ``new_staged`` joins ``old_staged``."""
     added: dict[str, DataFrame] = {}
-    merged: dict[str, DataFrame] = {}
     checkpoint_root(new_staged.sparkSession)
     for name, rows_of in ENTITY_ROWS.items():
         key = key_of(name)
-        fresh = _absent(rows_of(new_staged), model[name], key)
-        added[name] = _keyed_after(fresh, model[name], key)
-        merged[name] = model[name].unionByName(added[name])
-    for name, (rows_of, other) in LINK_ROWS.items():
-        key = key_of(name)
-        candidates = reduce(
-            lambda a, b: a.unionByName(b),
-            [
-                rows_of(new_staged, merged["victims"], merged[other]),
-                rows_of(records_naming(old_staged, added["victims"], "victims"), added["victims"], merged[other]),
-                rows_of(records_naming(old_staged, added[other], other), model["victims"], added[other]),
-            ],
-        ).distinct()
-        fresh = _absent(candidates, model[name], key)
-        added[name] = _keyed_after(fresh, model[name], key)
+        added[name] = _keyed_after(_absent(rows_of(new_staged), model[name], key), model[name], key)
+    for name in LINK_ROWS:
+        fresh = new_link_rows(name, new_staged, old_staged, model, added)
+        added[name] = _keyed_after(fresh, model[name], key_of(name))
     return added
 
 

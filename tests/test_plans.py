@@ -62,6 +62,17 @@ def test_links_of_namesakes_are_not_compared_again(spark, name):
     assert links._jdf.queryExecution().optimizedPlan().toString().startswith("Project")
 
 
+@pytest.mark.parametrize("name", ["applications", "contacts", "admissions", "visits"])
+def test_links_that_a_model_gains_are_not_compared_with_each_other(spark, name):
+    staged = staged_records(spark, data_dir("sf0.001"))
+    found = read_model(spark, data_dir("sf0.001"))
+    added = {table: found.table(table) for table in incremental.ENTITY_ROWS}
+    for model in ({table: rows.limit(0) for table, rows in found.items()}, dict(found.items())):
+        links = incremental.new_link_rows(name, staged, staged, model, added)
+        top = links._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+        assert top.startswith(("Project", "Union"))
+
+
 def test_existing_rows_are_not_grouped_to_find_new_ones(spark):
     rows = spark.createDataFrame([(1, None), (2, 3)], "a long, b long")
     existing = spark.createDataFrame([(7, 1, None), (8, 1, None)], "key long, a long, b long")
