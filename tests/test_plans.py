@@ -1,8 +1,10 @@
 """Plans stay inside the JVM and read only the columns they need."""
 
+import re
+
 import pytest
 
-from casetrace.operators import incremental
+from casetrace.operators import incremental, persons
 from casetrace.plans import profiles, quality, reports
 from casetrace.plans.loading import staged_records
 from casetrace.sources.model import read_model
@@ -79,3 +81,12 @@ def test_existing_rows_are_not_grouped_to_find_new_ones(spark):
     fresh = incremental._absent(rows, existing, "key")
     assert "Aggregate" not in fresh._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in fresh.collect()] == [(2, 3)]
+
+
+def test_person_digests_are_binary_in_shuffles(spark):
+    """As text they take twice the room in every shuffle; only the result holds text."""
+    records = persons.person_records(staged_records(spark, data_dir("sf0.001")))
+    assert dict(records.dtypes)["person"] == "binary"
+    found = persons.person_links(records, "contacts").select("person_id")
+    assert found.dtypes == [("person_id", "string")]
+    assert all(re.fullmatch("[0-9a-f]{64}", r.person_id) for r in found.limit(5).collect())
