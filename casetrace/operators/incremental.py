@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrace.operators import normalise as N
-from casetrace.operators.keys import assign_keys
-from casetrace.schema import FOREIGN_KEYS, MODEL_TABLES, key_of
-from casetrace.session import checkpoint_root
+from casetrace.operators.keys import assign_keys, number_rows, sort_columns
+from casetrace.schema import ENTITY_TABLES, FOREIGN_KEYS, LINK_TABLES, key_of
+from casetrace.session import checkpoint_root, fresh_folder
 from casetrace.sources.model import Model
 
 ENTITY_ROWS = {
@@ -104,11 +104,48 @@ def new_model_rows(
     return added
 
 
-def _merged_keys(rows: DataFrame, merged: DataFrame, key: str) -> DataFrame:
-    """(key, merged_key): the key that each row's value has in the merged table."""
-    values = merged.select(F.col(key).alias("merged_key"), *(F.col(c).alias(f"merged_{c}") for c in merged.columns if c != key))
+def _merged_keys(rows: DataFrame, values: DataFrame, key: str, path: str) -> DataFrame:
+    """(key, merged_key, alone) of the rows that get another key in the merged table or aren't alone there.
+
+    A row is alone if no other row of either model has its value. Written to ``path``, so that a small
+    table is known to be small and can be sent to the links instead of moving them.
+    """
+    values = values.select(F.col(key).alias("merged_key"), "alone", *(F.col(c).alias(f"merged_{c}") for c in rows.columns if c != key))
     same = [rows[c].eqNullSafe(values[f"merged_{c}"]) for c in rows.columns if c != key]
-    return rows.join(values, same).select(key, "merged_key")
+    keys = rows.join(values, same).select(key, "merged_key", "alone")
+    keys.where((F.col(key) != F.col("merged_key")) | ~F.col("alone")).write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(keys.schema).parquet(path)
+
+
+def _merged_links(rows: DataFrame, name: str, keys: dict[str, DataFrame]) -> DataFrame:
+    """The different links of one model with merged references, each with its smallest key.
+
+    ``alone`` tells that no other row of either model is the link's victim, so that nothing outside can
+    equal the link. The links are moved by victim once, for dropping repeats and for the new reference.
+    """
+    key = key_of(name)
+    references = sorted(((c, p) for child, c, p in FOREIGN_KEYS if child == name), key=lambda r: r[1] == "victims")
+    for column, parent in references:
+        if parent == "victims":
+            values = [c for c in rows.columns if c != key]
+            rows = rows.repartition(column).groupBy(values).agg(F.min(key).alias(key))
+        rows = rows.join(keys[parent].withColumnRenamed(key_of(parent), column), column, "left").withColumns(
+            {
+                column: F.coalesce("merged_key", column),
+                "is_alone": F.coalesce("alone", F.col(column).isNotNull()),
+            }
+        ).drop("merged_key", "alone", *(["is_alone"] if parent != "victims" else []))
+    return rows.withColumnRenamed("is_alone", "alone")
+
+
+def _count_values(values: DataFrame, name: str, key: str) -> DataFrame:
+    known = F.col(key).isNotNull()
+    return values.agg(
+        F.count_if(known).alias("snapshot_rows"),
+        F.count_if("is_new").alias("new_rows"),
+        F.count_if(known & F.col("is_new")).alias("shared_rows"),
+        F.count(F.lit(1)).alias("merged_rows"),
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def merge_models(held: Model, other: Model) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -116,42 +153,51 @@ def merge_models(held: Model, other: Model) -> tuple[dict[str, DataFrame], DataF
 
     Entities are equal if all their attributes are, links if they also refer to equal entities. NULL equals
     NULL. Other rows get keys above those of ``held``. Both models need unique keys and valid references.
-    Returns the nine tables, and per table its name and the different rows in ``held``, in ``other``
+    Only links of victims that several rows stand for are compared across the models; the others can't meet
+    an equal. Returns the nine tables, and per table its name and the different rows in ``held``, in ``other``
     (new_rows), in both, and in the merged table.
     """
-    checkpoint_root(held.victims.sparkSession)
+    work = fresh_folder(held.victims.sparkSession, "merged-keys")
     merged: dict[str, DataFrame] = {}
     counts = []
-    renamed: dict[tuple[int, str], DataFrame] = {}
-    for name in MODEL_TABLES:
+    keys: tuple[dict[str, DataFrame], dict[str, DataFrame]] = ({}, {})
+
+    def both(sides: list[DataFrame], key: str) -> DataFrame:
+        return sides[0].withColumn("is_new", F.lit(False)).unionByName(
+            sides[1].withColumn(key, F.lit(None).cast("long")).withColumn("is_new", F.lit(True))
+        )
+
+    for name in ENTITY_TABLES:
         key = key_of(name)
         sides = [held.table(name), other.table(name)]
-        columns = sides[0].columns
-        for child, column, parent in FOREIGN_KEYS:
-            if child == name:
-                sides = [
-                    rows.join(renamed[side, parent].withColumnRenamed(key_of(parent), column), column, "left")
-                    .drop(column)
-                    .withColumnRenamed("merged_key", column)
-                    for side, rows in enumerate(sides)
-                ]
-        sides = [rows.select(columns) for rows in sides]
-        both = sides[0].withColumn("is_new", F.lit(False)).union(
-            sides[1].withColumn(key, F.lit(None).cast("long")).withColumn("is_new", F.lit(True))
+        attributes = sides[0].columns[1:]
+        values = (
+            both(sides, key)
+            .groupBy(attributes)
+            .agg(F.min(key).alias(key), F.bool_or("is_new").alias("is_new"), (F.count(F.lit(1)) == 1).alias("alone"))
+            .checkpoint()
         )
-        attributes = [c for c in columns if c != key]
-        values = both.groupBy(attributes).agg(F.min(key).alias(key), F.bool_or("is_new").alias("is_new")).checkpoint()
-        known = F.col(key).isNotNull()
-        fresh = _keyed_after(values.where(~known).select(attributes), sides[0], key)
-        merged[name] = values.where(known).select(columns).union(fresh)
+        fresh = _keyed_after(values.where(F.col(key).isNull()).select(*attributes, "alone"), sides[0], key)
+        keyed = values.where(F.col(key).isNotNull()).drop("is_new").unionByName(fresh)
+        merged[name] = keyed.select(sides[0].columns)
         for side, rows in enumerate(sides):
-            renamed[side, name] = _merged_keys(rows, merged[name], key)
-        counts.append(
-            values.agg(
-                F.count_if(known).alias("snapshot_rows"),
-                F.count_if("is_new").alias("new_rows"),
-                F.count_if(known & F.col("is_new")).alias("shared_rows"),
-                F.count(F.lit(1)).alias("merged_rows"),
-            ).select(F.lit(name).alias("table_name"), "*")
-        )
+            keys[side][name] = _merged_keys(rows, keyed, key, f"{work}/{side}/{name}")
+        counts.append(_count_values(values, name, key))
+
+    for name in LINK_TABLES:
+        key = key_of(name)
+        columns = held.table(name).columns
+        attributes = columns[1:]
+        links = both([_merged_links(model.table(name), name, keys[side]) for side, model in enumerate((held, other))], key)
+        links = links.sortWithinPartitions(*sort_columns(attributes)).checkpoint()
+        met = links.where(~F.col("alone")).groupBy(attributes).agg(F.min(key).alias(key), F.bool_or("is_new").alias("is_new"))
+        top = F.coalesce(held.table(name).agg(F.max(key)).scalar(), F.lit(0))
+        tables, values = [], [links.where("alone").drop("alone"), met.checkpoint()]
+        for rows in values:
+            fresh = rows.where(F.col(key).isNull()).select(attributes)
+            tables.append(rows.where(F.col(key).isNotNull()).select(columns))
+            tables.append(number_rows(fresh, key).withColumn(key, F.col(key) + top))
+            top = top + fresh.agg(F.count(F.lit(1))).scalar()
+        merged[name] = reduce(DataFrame.union, tables)
+        counts.append(_count_values(reduce(DataFrame.unionByName, values), name, key))
     return merged, reduce(DataFrame.union, counts)

@@ -37,7 +37,16 @@ def assign_keys(rows: DataFrame, key: str, order: Sequence[str] | None = None) -
     checkpoint_root(rows.sparkSession)
     columns = list(rows.columns)
     order = list(order or columns)
-    frozen = rows.orderBy(*sort_columns(order)).checkpoint(eager=True)
+    return number_rows(rows.orderBy(*sort_columns(order)).checkpoint(eager=True), key)
+
+
+def number_rows(frozen: DataFrame, key: str) -> DataFrame:
+    """Prefix rows with ``key`` numbering them 1..n as they lie.
+
+    They must come from a checkpoint, by nothing but filters and projections, so
+    that both passes see them in the same places.
+    """
+    columns = frozen.columns
     positioned = frozen.select(
         F.spark_partition_id().alias("_part"),
         (

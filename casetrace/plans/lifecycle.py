@@ -16,7 +16,16 @@ from casetrace.plans.quality import enforce_valid_model, write_clean_snapshot
 from casetrace.schema import ENTITY_TABLES, FOREIGN_KEYS, LINK_TABLES, MODEL_SCHEMAS, MODEL_TABLES, key_of
 from casetrace.session import fresh_folder
 from casetrace.sources.case_files import file_name_date
-from casetrace.sources.model import Model, WrittenModel, model_parts, new_part, read_model, read_table, table_path
+from casetrace.sources.model import (
+    Model,
+    WrittenModel,
+    model_parts,
+    new_part,
+    read_model,
+    read_table,
+    table_path,
+    write_table,
+)
 from casetrace.sources.storage import COMPLETE_MARKER, mark_complete, path_exists, remove_created
 
 # Reports that can be delivered by name; each takes (spark, model folder).
@@ -102,7 +111,8 @@ def write_merged_model(held: Model, other: Model, target: str) -> DataFrame:
     try:
         merged, counts = merge_models(held, other)
         for name in MODEL_TABLES:
-            merged[name].write.mode("errorifexists").parquet(written.note(table_path(target, name)))
+            written.note(table_path(target, name))
+            write_table(merged[name], target, name)
         enforce_valid_model(read_model(spark, target), written.note(f"{target}/_validation.parquet"))
         mark_complete(spark, target)
     except BaseException:

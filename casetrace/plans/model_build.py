@@ -27,7 +27,7 @@ from casetrace.operators.reports import deaths_by_hospital as _deaths_by_hospita
 from casetrace.plans.quality import enforce_valid_model
 from casetrace.schema import ENTITY_TABLES, MODEL_TABLES
 from casetrace.session import checkpoint_root, fresh_folder
-from casetrace.sources.model import Model, WrittenModel, read_model, read_table, table_path
+from casetrace.sources.model import Model, WrittenModel, read_model, read_table, table_path, write_table
 from casetrace.sources.storage import mark_complete, marker_path, path_exists, remove_created
 
 
@@ -59,7 +59,7 @@ def _write_concurrently(builds: dict[str, Callable[[], DataFrame]], written: Wri
     """
 
     def build_and_write(name: str) -> None:
-        builds[name]().write.mode("errorifexists").parquet(table_path(written.folder, name))
+        write_table(builds[name](), written.folder, name)
 
     for name in builds:
         written.note(table_path(written.folder, name))

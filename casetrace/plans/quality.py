@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casetrace.operators import audits as A
 from casetrace.schema import FOREIGN_KEYS, MODEL_TABLES, key_of
 from casetrace.session import fresh_folder
-from casetrace.sources.model import Model, read_model, table_path
+from casetrace.sources.model import Model, read_model, table_path, write_table
 
 
 def count_model_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +57,7 @@ def write_clean_snapshot(model: Model, target: str) -> DataFrame:
     for name, flagged in A.flag_snapshot_rows(model).items():
         frozen = flagged.checkpoint(eager=True)
         columns = [c for c in frozen.columns if c != "failed_check"]
-        frozen.filter(F.col("failed_check").isNull()).select(*columns).write.mode(
-            "errorifexists"
-        ).parquet(table_path(target, name))
+        write_table(frozen.filter(F.col("failed_check").isNull()).select(*columns), target, name)
         frozen.filter(F.col("failed_check").isNotNull()).write.mode("errorifexists").parquet(
             table_path(f"{target}/quarantine", name)
         )
